@@ -16,7 +16,6 @@ from windmark.layout import LAYOUT, layout_ddl
 # Options of the station-file CSV dialect.
 CSV_OPTIONS: dict[str, str] = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_BOM_OR_CR = r"^\x{FEFF}|\r\z"
 _QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
 
 
@@ -25,8 +24,14 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_line(c: Column | str = "line") -> Column:
-    """The line without a leading byte-order mark or a trailing carriage return."""
-    return F.regexp_replace(_col(c), _BOM_OR_CR, "")
+    """The line without a leading byte-order mark or a trailing carriage return.
+
+    Tests the first and last character only, instead of a regular expression
+    that would try every position of a long line.
+    """
+    c = _col(c)
+    no_bom = F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def parse_csv_fields(c: Column | str = "line", columns: tuple[str, ...] = LAYOUT) -> Column:

@@ -18,7 +18,20 @@ LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The landed-lines table at ``path`` (Parquet), with its declared schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(LINES_SCHEMA).parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    Parquet splits by row group, so a small table can arrive in a handful of
+    partitions; parsing is CPU-bound, so those are redistributed round-robin.
+    A large table already has many more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parse_observations(lines: DataFrame, columns: list[str] | tuple[str, ...] | None = None,
@@ -32,9 +45,11 @@ def parse_observations(lines: DataFrame, columns: list[str] | tuple[str, ...] |
     """
     wanted = tuple(LAYOUT) if columns is None else tuple(columns)
     last = max(POSITION[c] for c in wanted)
-    parsed = parse_csv_fields(line_col, LAYOUT[: last + 1]).alias("_obs")
     kept = [F.col(k) for k in keep]
-    return lines.select(*kept, parsed).select(*kept, *[F.col(f"_obs.`{c}`").alias(c) for c in wanted])
+    # The parsed struct is unpacked by a generator, so later filters on its
+    # fields stay above it and each line is parsed exactly once.
+    fields = F.inline(F.array(parse_csv_fields(line_col, LAYOUT[: last + 1])))
+    return lines.select(*kept, fields).select(*kept, *[F.col(f"`{c}`") for c in wanted])
 
 
 def is_header(latitude: Column | str = "LATITUDE") -> Column:
