@@ -10,7 +10,8 @@ from windmark.functions.numbers import coerce_numeric
 from windmark.functions.times import month_key, parse_observed_at
 from windmark.layout import DRY_BULB, LAYOUT, WIND_SPEED
 from windmark.operators.projections import invalid_date_rows, project_location, project_location_month
-from windmark.operators.quality import split_rejected, with_rejection_reason
+from windmark.functions.text import csv_field_count
+from windmark.operators.quality import rejection_reason, split_rejected, with_rejection_reason
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import lines_of
 from windmark.session import run_dir
@@ -81,17 +82,22 @@ def dropped_for_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_observations(obs: DataFrame) -> DataFrame:
-    """Adds the typed view of an all-text observation row."""
+    """The typed view of all-text observation rows; the 125 texts move into a ``fields`` struct.
+
+    Column names resolve case-insensitively, so the raw ``LATITUDE`` and the
+    typed ``latitude`` cannot both be top-level columns.
+    """
     observed_at = parse_observed_at("DATE")
+    extra = [c for c in obs.columns if c not in LAYOUT]
     return obs.select(
-        "*",
-        F.col("STATION").alias("station"), F.col("LATITUDE").alias("latitude"),
-        F.col("LONGITUDE").alias("longitude"),
+        *extra,
+        F.col("STATION").alias("station"), F.col("LATITUDE").alias("_lat"), F.col("LONGITUDE").alias("_lon"),
         F.regexp_replace("REPORT_TYPE", r"^ +| +$", "").alias("report_type"),
         observed_at.alias("observed_at"), month_key("DATE").alias("month"),
         coerce_numeric(WIND_SPEED).alias("wind_speed"), coerce_numeric(DRY_BULB).alias("dry_bulb_temperature"),
         observed_at.isNotNull().alias("valid"),
-    )
+        F.struct(*[F.col(f"`{c}`") for c in LAYOUT]).alias("fields"),
+    ).withColumnRenamed("_lat", "latitude").withColumnRenamed("_lon", "longitude")
 
 
 TYPED_COLUMNS = ("file_name", "line_no", "station", "latitude", "longitude", "report_type", "observed_at",
@@ -99,17 +105,19 @@ TYPED_COLUMNS = ("file_name", "line_no", "station", "latitude", "longitude", "re
 
 
 def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land lines as an observation table (all 125 texts plus typed columns) and a quarantine table.
+    """Land lines as an observation table (typed columns plus all 125 texts) and a quarantine table.
 
-    The observation table is partitioned by month (invalid dates in the null
-    partition); the quarantine table holds each unusable line with its reason.
-    Both are written by one scan of the lines: the checked rows are written
-    once, partitioned by whether they were rejected, then read back.
+    The observation table is partitioned by month (invalid dates fall in the
+    null partition) and keeps the raw texts in its ``fields`` struct and each
+    row's quarantine ``reason``; the quarantine table holds the unusable lines
+    with their reason.  One scan of the lines feeds both.
     """
     out = out_dir or run_dir(spark, "landed")
     lines = lines_of(spark, tables_dir)
     obs = drop_header_rows(parse_observations(lines, keep=("file_name", "line_no", "line")))
-    checked = with_rejection_reason(typed_observations(obs))
+    reason = rejection_reason(F.col("fields.DATE"), csv_field_count("line"), F.col("fields.LATITUDE"),
+                              F.col("fields.LONGITUDE"))
+    checked = typed_observations(obs).withColumn("reason", reason)
     checked.write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
     landed = spark.read.parquet(f"{out}/observations")
     quarantine = landed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
