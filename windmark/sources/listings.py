@@ -21,14 +21,15 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGES_SCHEMA).parquet(path)
 
 
-def listing_entries(pages: DataFrame, skip_head: int = 2, skip_tail: int = 2) -> DataFrame:
+def listing_entries(pages: DataFrame, skip_head: int = 2, skip_tail: int = 2, dedupe: bool = True) -> DataFrame:
     """``listing_url, fetched_at, pos, file_name`` for every entry of every status-200 snapshot.
 
     A snapshot repeated as an identical row (same listing_url and fetched_at)
-    counts once.
+    counts once; ``dedupe=False`` skips that step for consumers that are
+    insensitive to repeats (it would be a stateful step in a stream).
     """
     ok = pages.where(F.col("status") == 200).select("listing_url", "fetched_at", "html")
-    snapshots = ok.dropDuplicates(["listing_url", "fetched_at"])
+    snapshots = ok.dropDuplicates(["listing_url", "fetched_at"]) if dedupe else ok
     rows = snapshots.select("listing_url", "fetched_at", table_rows(first_table(F.col("html"))).alias("rows"))
     n = F.size("rows")
     kept = F.when(n >= skip_head + skip_tail + 1, F.slice("rows", skip_head + 1, n - skip_head - skip_tail))

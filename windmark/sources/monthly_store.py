@@ -1,0 +1,88 @@
+"""A stored monthly-means table that later loads merge into.
+
+The table keeps, per location and month, the sum and count of counted values
+and the row count, which is enough to combine any later load exactly: a month
+present in both is combined, never replaced.  The table is partitioned by
+month; a merge reads and rewrites only the months the new load touches
+(dynamic partition overwrite), so its cost follows the load, not the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windmark.functions.numbers import coerce_numeric
+from windmark.layout import snake_name
+
+KEY = ("latitude", "longitude", "month")
+
+
+def store_schema(measures: list[str]) -> str:
+    cols = ["latitude STRING", "longitude STRING"]
+    for m in measures:
+        cols += [f"{snake_name(m)}_sum DOUBLE", f"{snake_name(m)}_n BIGINT"]
+    return ", ".join(cols + ["rows BIGINT", "month STRING"])
+
+
+def monthly_partials(readings: DataFrame, measures: list[str]) -> DataFrame:
+    """Per location and month: ``<m>_sum``, ``<m>_n`` and ``rows``, the combinable state of a mean."""
+    aggs = []
+    for m in measures:
+        value = coerce_numeric(snake_name(m))
+        aggs += [F.sum(value).alias(f"{snake_name(m)}_sum"), F.count(value).alias(f"{snake_name(m)}_n")]
+    return readings.groupBy(*KEY).agg(*aggs, F.count(F.lit(1)).alias("rows"))
+
+
+def _combine(parts: DataFrame, measures: list[str]) -> DataFrame:
+    aggs = []
+    for m in measures:
+        s = snake_name(m)
+        aggs += [F.sum(f"{s}_sum").alias(f"{s}_sum"), F.sum(f"{s}_n").alias(f"{s}_n")]
+    return parts.groupBy(*KEY).agg(*aggs, F.sum("rows").alias("rows"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_store(spark: SparkSession, table_dir: str, measures: list[str]) -> DataFrame:
+    return spark.read.schema(store_schema(measures)).parquet(table_dir)
+
+
+def merge_load(spark: SparkSession, table_dir: str, readings: DataFrame, measures: list[str]) -> None:
+    """Merge one load (month readings) into the stored table by location and month.
+
+    The load's state is staged first; only the months it contains are read
+    from the table, combined with it, staged again and written back with a
+    dynamic partition overwrite.  The month list is bounded by the calendar
+    range of the load, not by its size.
+    """
+    staging = f"{table_dir}_staging/{uuid.uuid4().hex[:12]}"
+    monthly_partials(readings, measures).write.parquet(f"{staging}/load")
+    load = spark.read.schema(store_schema(measures)).parquet(f"{staging}/load")
+    if _exists(spark, table_dir):
+        months = [r.month for r in load.select("month").distinct().collect()]
+        touched = read_store(spark, table_dir, measures).where(F.col("month").isin(months))
+        cols = load.columns
+        _combine(touched.select(*cols).unionByName(load), measures).write.parquet(f"{staging}/merged")
+        merged = spark.read.schema(store_schema(measures)).parquet(f"{staging}/merged")
+    else:
+        merged = load
+    (merged.select(*[c for c in merged.columns if c != "month"], "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir))
+
+
+def monthly_means_of_store(spark: SparkSession, table_dir: str, measures: list[str]) -> DataFrame:
+    """The stored state as means: ``<m>`` (null when no counted value) and ``<m>_n``."""
+    stored = read_store(spark, table_dir, measures)
+    out = [*KEY]
+    for m in measures:
+        s = snake_name(m)
+        out += [F.when(F.col(f"{s}_n") > 0, F.col(f"{s}_sum") / F.col(f"{s}_n")).alias(s), F.col(f"{s}_n")]
+    return stored.select(*[F.col(c) if isinstance(c, str) else c for c in out])
