@@ -16,7 +16,8 @@ from windmark.layout import LAYOUT, layout_ddl
 # Options of the station-file CSV dialect.
 CSV_OPTIONS: dict[str, str] = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
+# A quoted run; a doubled quote splits into adjacent runs, removed all the same.
+_QUOTED = r'"[^"]*+(?:"|$)'
 
 
 def _col(c: Column | str) -> Column:

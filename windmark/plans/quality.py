@@ -69,14 +69,15 @@ def validate_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from windmark.functions.text import csv_field_count
 
     lines = lines_of(spark, tables_dir)
-    fields = parse_csv_fields("line")
-    is_header = fields["LATITUDE"].eqNullSafe("LATITUDE")
+    is_header = parse_csv_fields("line", LAYOUT[:3])["LATITUDE"].eqNullSafe("LATITUDE")
     layout_names = F.struct(*[F.lit(n).alias(n) for n in LAYOUT])
-    matches_layout = (csv_field_count("line") == len(LAYOUT)) & (fields == layout_names)
+    # The full 125-field comparison is only evaluated for header lines.
+    matches_layout = F.when(is_header, F.coalesce(
+        (csv_field_count("line") == len(LAYOUT)) & (parse_csv_fields("line") == layout_names), F.lit(False)))
     checked = lines.select(
         "file_name", "line_no",
         is_header.alias("is_header"),
-        F.when(is_header, F.coalesce(matches_layout, F.lit(False))).alias("header_ok"),
+        matches_layout.alias("header_ok"),
         F.col("line").startswith("\ufeff").alias("bom"),
     )
     per_file = checked.groupBy("file_name").agg(

@@ -9,7 +9,6 @@ and a redelivered archive name is unpacked once.
 from __future__ import annotations
 
 import io
-import os
 import zipfile
 from collections.abc import Iterator
 
@@ -17,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windmark.session import local_path
+from windmark.sources.files import atomic_output, uri_of
 
 ARCHIVES_SCHEMA = "archive_name STRING, delivered_at TIMESTAMP, content BINARY"
 UNPACKED_SCHEMA = ("archive_name STRING, member_index INT, member STRING, line_no BIGINT, line STRING, "
@@ -175,14 +174,12 @@ def archive_member_inventory(archives: DataFrame) -> DataFrame:
 FIXED_TIME = (1980, 1, 1, 0, 0, 0)
 
 
-def _write_archive(path: str, members: list[tuple[str, list[str]]]) -> None:
-    tmp = f"{path}.partial-{os.getpid()}"
-    with zipfile.ZipFile(tmp, "w") as archive:
+def _write_archive(out_dir: str, name: str, members: list[tuple[str, list[str]]]) -> None:
+    with atomic_output(out_dir, name) as stream, zipfile.ZipFile(stream, "w") as archive:
         for member, lines in members:
             info = zipfile.ZipInfo(member, date_time=FIXED_TIME)
             info.compress_type = zipfile.ZIP_DEFLATED
             archive.writestr(info, "".join(line + "\n" for line in lines).encode("utf-8"))
-    os.replace(tmp, path)
 
 
 def pack_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
@@ -192,13 +189,11 @@ def pack_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.Data
     next archive begins.  Writes go to a temporary name first, so a retried
     task replaces a file atomically with the same bytes.
     """
-    os.makedirs(out_dir, exist_ok=True)
     current, members, n_lines = None, [], 0
 
     def finish():
-        path = os.path.join(out_dir, current)
-        _write_archive(path, members)
-        return pd.DataFrame([[current, len(members), n_lines, path]],
+        _write_archive(out_dir, current, members)
+        return pd.DataFrame([[current, len(members), n_lines, uri_of(out_dir, current)]],
                             columns=["archive_name", "members", "lines", "path"])
 
     for batch in batches:
@@ -220,7 +215,7 @@ def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200)
 
     Chunks number each year's distinct files in name order.  Rows are
     partitioned by archive and sorted by member and line number, then streamed
-    into ZIP files under ``out_dir``.  Returns ``archive_name, members, lines, path``.
+    into ZIP files under ``out_dir`` (any filesystem URI pyarrow can write).  Returns ``archive_name, members, lines, path``.
     """
     year = F.substring_index("file_name", "/", 1)
     files = lines.select("file_name").distinct().select("file_name", year.alias("year"))
@@ -234,6 +229,5 @@ def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200)
         "archive_name", F.regexp_extract("file_name", r"^[^/]*/(.*)$", 1).alias("member"), "file_name",
         "line_no", "line")
     ordered = rows.repartition("archive_name").sortWithinPartitions("archive_name", "file_name", "line_no")
-    target = local_path(out_dir)
     return ordered.select("archive_name", "member", "line").mapInPandas(
-        lambda it: pack_rows(it, target), PACKED_SCHEMA)
+        lambda it: pack_rows(it, out_dir), PACKED_SCHEMA)

@@ -8,8 +8,6 @@ retried stage never fetches again after the write has committed.
 
 from __future__ import annotations
 
-import io
-import os
 import urllib.error
 import urllib.request
 import zipfile
@@ -17,9 +15,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from windmark.session import local_path
+from windmark.sources.files import atomic_output, uri_of
 
 FETCHED_SCHEMA = "url STRING, content BINARY, n_bytes BIGINT, error STRING"
 ARCHIVED_SCHEMA = "archive_name STRING, members BIGINT, bytes BIGINT, path STRING"
@@ -59,20 +56,16 @@ def fetch_files(urls: DataFrame, parallelism: int | None = None, timeout: float
 
 def archive_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
     """mapInPandas body over rows sorted by (archive, draw): one ZIP per archive, members in draw order."""
-    os.makedirs(out_dir, exist_ok=True)
     current, members = None, []
 
     def finish():
-        path = os.path.join(out_dir, current)
-        tmp = f"{path}.partial-{os.getpid()}"
         size = 0
-        with zipfile.ZipFile(tmp, "w") as archive:
+        with atomic_output(out_dir, current) as stream, zipfile.ZipFile(stream, "w") as archive:
             for name, data in members:
-                info = zipfile.ZipInfo(name, date_time=FIXED_TIME)
-                archive.writestr(info, data)
+                archive.writestr(zipfile.ZipInfo(name, date_time=FIXED_TIME), data)
                 size += len(data)
-        os.replace(tmp, path)
-        return pd.DataFrame([[current, len(members), size, path]], columns=["archive_name", "members", "bytes", "path"])
+        return pd.DataFrame([[current, len(members), size, uri_of(out_dir, current)]],
+                            columns=["archive_name", "members", "bytes", "path"])
 
     for batch in batches:
         for archive, member, content in zip(batch["archive_name"], batch["member"], batch["content"]):
@@ -92,6 +85,5 @@ def pack_fetched(members: DataFrame, out_dir: str) -> DataFrame:
     archive and sorted by draw, then streamed into the files.
     """
     ordered = members.repartition("archive_name").sortWithinPartitions("archive_name", "draw")
-    target = local_path(out_dir)
     return ordered.select("archive_name", "member", "content").mapInPandas(
-        lambda it: archive_rows(it, target), ARCHIVED_SCHEMA)
+        lambda it: archive_rows(it, out_dir), ARCHIVED_SCHEMA)
