@@ -74,3 +74,12 @@ def test_distinct_requests_collapse_quick_resubmissions(spark, tables):
     got = {r.request_id: r.resubmitted for r in jobs.distinct_requests(spark, tables).collect()}
     assert got == kept
     assert any(v > 0 for v in got.values())
+
+
+def test_global_rank_is_dense_and_ordered(spark, tmp_path):
+    from windmark.operators.sampling import global_rank
+
+    df = spark.range(0, 1000).selectExpr("cast(id * 7919 % 1000 as string) AS k")
+    ranked = sorted((r.rank, r.k) for r in global_rank(df, "k", str(tmp_path / "r"), 7).collect())
+    assert [r for r, _ in ranked] == list(range(1000))
+    assert [k for _, k in ranked] == sorted(k for _, k in ranked)

@@ -62,20 +62,61 @@ def distinct_requests(requests: DataFrame, within_seconds: int = 600) -> DataFra
 
     A request resubmits the one just before it (by time, then id) when year,
     numfile, fields and seed are equal and it came less than ``within_seconds``
-    later.  The request table is a small control table (one row per submitted
-    run), so the ordering window runs over all of it.
+    later.  Without ordering the whole table in one task:
+
+    1. per parameter set, the previous request with the same parameters is a
+       candidate when it came less than ``within_seconds`` earlier;
+    2. the candidate is the request just before only if no other request lies
+       between them, checked by an equi-join on time buckets of
+       ``within_seconds`` (anything in between falls in the same or the
+       previous bucket);
+    3. a chain is consecutive within its parameter set, so its first request is
+       the last non-resubmission before each member there.
     """
-    order = Window.orderBy("requested_at", "request_id")
-    prev = F.lag(F.struct("requested_at", "year", "numfile", "fields", "seed")).over(order)
-    same = (prev.isNotNull()
-            & prev["year"].eqNullSafe(F.col("year")) & prev["numfile"].eqNullSafe(F.col("numfile"))
-            & prev["fields"].eqNullSafe(F.col("fields")) & prev["seed"].eqNullSafe(F.col("seed"))
-            & ((F.unix_timestamp("requested_at") - F.unix_timestamp(prev["requested_at"])) < within_seconds))
-    flagged = requests.select("request_id", "requested_at", same.alias("resub"))
+    params = ["year", "numfile", "fields", "seed"]
+    keyed = requests.select("request_id", "requested_at", *params,
+                            F.unix_timestamp("requested_at").alias("t"))
+    by_params = Window.partitionBy(*params).orderBy("t", "request_id")
+    cand = keyed.withColumn("prev_t", F.lag("t").over(by_params)).withColumn(
+        "prev_id", F.lag("request_id").over(by_params))
+    cand = cand.withColumn("candidate", F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") < within_seconds))
+
+    bucket = F.floor(F.col("t") / within_seconds)
+    pairs = cand.where("candidate").select(
+        "request_id", "t", "prev_t", "prev_id",
+        F.explode(F.array(bucket, bucket - 1)).alias("bucket"))
+    others = keyed.select(F.col("request_id").alias("o_id"), F.col("t").alias("o_t"), bucket.alias("bucket"))
+    after_prev = (F.col("o_t") > F.col("prev_t")) | ((F.col("o_t") == F.col("prev_t")) & (F.col("o_id") > F.col("prev_id")))
+    before_cur = (F.col("o_t") < F.col("t")) | ((F.col("o_t") == F.col("t")) & (F.col("o_id") < F.col("request_id")))
+    blocked = (pairs.join(others, "bucket").where(after_prev & before_cur)
+               .select("request_id").distinct().withColumn("blocked", F.lit(True)))
+
+    flagged = cand.join(blocked, "request_id", "left").withColumn(
+        "resub", F.col("candidate") & F.col("blocked").isNull())
     chained = flagged.withColumn(
-        "root", F.sum(F.when(~F.col("resub"), 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return chained.groupBy("root").agg(
-        F.min_by("request_id", F.when(~F.col("resub"), F.lit(0)).otherwise(F.lit(1))).alias("request_id"),
-        F.min_by("requested_at", F.when(~F.col("resub"), F.lit(0)).otherwise(F.lit(1))).alias("requested_at"),
-        F.count_if("resub").alias("resubmitted"),
-    ).where(F.col("root") > 0).select("request_id", "requested_at", "resubmitted")
+        "root", F.last(F.when(~F.col("resub"), F.col("request_id")), ignorenulls=True).over(
+            by_params.rowsBetween(Window.unboundedPreceding, 0)))
+    roots = chained.where(~F.col("resub")).select("request_id", "requested_at")
+    counts = chained.where("resub").groupBy(F.col("root").alias("request_id")).agg(
+        F.count(F.lit(1)).alias("resubmitted"))
+    return roots.join(counts, "request_id", "left").select(
+        "request_id", "requested_at", F.coalesce("resubmitted", F.lit(0)).cast("bigint").alias("resubmitted"))
+
+
+def global_rank(df: DataFrame, column: str, table_dir: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``rank`` (0-based, in ``column`` order, ties broken arbitrarily) without a single-task sort.
+
+    Rows are range-partitioned by ``column`` and written once (so partition
+    boundaries are fixed), each partition is ranked locally, and the per-partition
+    counts (one small row per partition) give each partition's offset.
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    (df.repartitionByRange(n, column).sortWithinPartitions(column)
+     .withColumn("_pid", F.spark_partition_id()).write.mode("overwrite").parquet(table_dir))
+    ranged = spark.read.parquet(table_dir)
+    sizes = ranged.groupBy("_pid").count()
+    offsets = sizes.select("_pid", (F.sum("count").over(Window.orderBy("_pid")) - F.col("count")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1
+    return (ranged.join(F.broadcast(offsets), "_pid").withColumn("rank", F.col("_offset") + local)
+            .drop("_pid", "_offset"))

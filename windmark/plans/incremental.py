@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from windmark.layout import WIND_SPEED
+from windmark.operators.sampling import global_rank
 from windmark.operators.projections import month_readings
 from windmark.plans.analysis import MONTHLY_MEANS_SQL, lines_of
 from windmark.session import run_dir
@@ -15,15 +15,16 @@ from windmark.sources.monthly_store import merge_load, monthly_means_of_store
 WIND = [WIND_SPEED]
 
 
-def file_loads(lines: DataFrame, loads: int) -> DataFrame:
+def file_loads(lines: DataFrame, loads: int, work_dir: str) -> DataFrame:
     """``file_name, load``: distinct files split into ``loads`` consecutive groups in name order.
 
-    The ranking window runs over one row per file name, not over lines.
+    File names are ranked with a range-partitioned global rank, so no single
+    task sorts every name.
     """
     names = lines.select("file_name").distinct()
-    rank = F.row_number().over(Window.orderBy("file_name")) - 1
-    total = F.count(F.lit(1)).over(Window.partitionBy())
-    return names.select("file_name", F.floor(rank * loads / total).cast("int").alias("load"))
+    ranked = global_rank(names, "file_name", f"{work_dir}/ranked_files")
+    total = ranked.count()
+    return ranked.select("file_name", F.floor(F.col("rank") * loads / F.lit(total)).cast("int").alias("load"))
 
 
 def upsert_monthly_means(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -33,9 +34,10 @@ def upsert_monthly_means(spark: SparkSession, tables_dir: str, table_dir: str |
     The final table equals the monthly means over all files at once, because
     every month keeps its combinable sum and count.
     """
-    table = table_dir or f"{run_dir(spark, 'monthly_store')}/table"
+    work = run_dir(spark, "monthly_store")
+    table = table_dir or f"{work}/table"
     lines = lines_of(spark, tables_dir)
-    assigned = lines.join(file_loads(lines, loads), "file_name")
+    assigned = lines.join(file_loads(lines, loads, work), "file_name")
     for load in range(loads):
         part = assigned.where(F.col("load") == load).drop("load")
         merge_load(spark, table, month_readings(part, WIND), WIND)
