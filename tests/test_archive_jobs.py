@@ -89,3 +89,19 @@ def test_pack_archives_round_trip(spark, tmp_path):
     jobs.pack_archives(spark, tables, str(tmp_path / "again"))
     assert (tmp_path / "again" / "archives" / sorted((tmp_path / "packed" / "archives").glob("*.zip"))[0].name
             ).read_bytes() == first
+
+
+def test_pack_small_chunks_number_files_in_name_order(spark, tmp_path):
+    from windmark.sources import archives as arc
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/obs_lines.parquet")
+    summary = arc.pack_archives(lines, str(tmp_path / "a"), files_per_archive=3,
+                                work_dir=str(tmp_path / "w")).collect()
+    files = sorted({r.file_name for r in lines.select("file_name").distinct().collect()})
+    by_year = {}
+    for f in files:
+        by_year.setdefault(f.split("/")[0], []).append(f)
+    want = {f"{y}-{i // 3}.zip": len(names[i:i + 3]) for y, names in by_year.items() for i in range(0, len(names), 3)}
+    assert {r.archive_name: r.members for r in summary} == want
+    back = jobs.packed_lines(spark, str(tmp_path / "a"))
+    assert back.count() == lines.count()

@@ -75,7 +75,7 @@ def pack_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     out = out_dir or run_dir(spark, "packed")
     lines = read_lines(spark, f"{tables_dir}/obs_lines.parquet")
-    arc.pack_archives(lines, f"{out}/archives").write.mode("overwrite").parquet(f"{out}/summary")
+    arc.pack_archives(lines, f"{out}/archives", work_dir=f"{out}/work").write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary").select("archive_name", "members", "lines")
 
 

@@ -210,21 +210,27 @@ def pack_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.Data
         yield finish()
 
 
-def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200) -> DataFrame:
+def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200,
+                  work_dir: str | None = None) -> DataFrame:
     """Bundle landed lines into ``<year>-<chunk>.zip`` files of at most ``files_per_archive`` files.
 
-    Chunks number each year's distinct files in name order.  Rows are
+    Chunks number each year's distinct files in name order (the years table
+    broadcast back has one row per year).  Rows are
     partitioned by archive and sorted by member and line number, then streamed
     into ZIP files under ``out_dir`` (any filesystem URI pyarrow can write).  Returns ``archive_name, members, lines, path``.
     """
-    year = F.substring_index("file_name", "/", 1)
-    files = lines.select("file_name").distinct().select("file_name", year.alias("year"))
-    from pyspark.sql.window import Window
-
-    rank = F.dense_rank().over(Window.partitionBy("year").orderBy("file_name")) - 1
-    chunks = files.select("file_name", F.concat(F.col("year"), F.lit("-"),
-                                                F.floor(rank / files_per_archive).cast("string"),
-                                                F.lit(".zip")).alias("archive_name"))
+    from windmark.operators.sampling import global_rank
+
+    files = lines.select("file_name").distinct()
+    # Names start with "<year>/", so name order keeps each year contiguous; a
+    # file's place in its year is its global rank minus the year's first rank.
+    ranked = global_rank(files, "file_name", f"{work_dir or out_dir + '_work'}/ranked_files").withColumn(
+        "year", F.substring_index("file_name", "/", 1))
+    firsts = ranked.groupBy("year").agg(F.min("rank").alias("first"))
+    in_year = ranked.join(F.broadcast(firsts), "year").withColumn("pos", F.col("rank") - F.col("first"))
+    chunks = in_year.select("file_name", F.concat(F.col("year"), F.lit("-"),
+                                                  F.floor(F.col("pos") / files_per_archive).cast("string"),
+                                                  F.lit(".zip")).alias("archive_name"))
     rows = lines.join(chunks, "file_name").select(
         "archive_name", F.regexp_extract("file_name", r"^[^/]*/(.*)$", 1).alias("member"), "file_name",
         "line_no", "line")
