@@ -83,3 +83,13 @@ def test_registered_stream_jobs_run_over_whole_tables(spark):
     assert rows_of_spark(so.stream_monthly_means(spark, tables)) == rows_of_spark(
         analysis.monthly_means(spark, tables))
     assert sa.stream_archive_ingest(spark, tables).count() == archive_jobs.scan_archives(spark, tables).count()
+
+
+def test_registered_streams_accept_table_folders(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    folder = tmp_path / "tables"
+    for t in ("obs_lines", "listing_pages"):
+        spark.read.parquet(f"{tables}/{t}.parquet").repartition(3).write.parquet(str(folder / f"{t}.parquet"))
+    assert rows_of_spark(so.stream_location_series(spark, str(folder))) == rows_of_spark(
+        so.stream_location_series(spark, tables))
+    assert sa.stream_listing_entries(spark, str(folder)).count() == sa.stream_listing_entries(spark, tables).count()

@@ -14,6 +14,7 @@ from windmark.streaming.common import (
     parquet_stream,
     read_published,
     run_available,
+    table_source,
     use_rocksdb_state,
 )
 from windmark.streaming.observations import monthly_means_stream
@@ -82,8 +83,8 @@ def start_listing_entries(spark: SparkSession, source_dir: str, table_dir: str,
 def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the delivered archives into the line table, restart once, and return its line rows."""
     out = run_dir(spark, "stream_archive_ingest")
-    run_available(lambda: start_archive_ingest(spark, tables_dir, f"{out}/lines", f"{out}/checkpoint",
-                                               glob="station_archives.parquet"))
+    source, glob = table_source(spark, tables_dir, "station_archives")
+    run_available(lambda: start_archive_ingest(spark, source, f"{out}/lines", f"{out}/checkpoint", glob=glob))
     return (spark.read.schema(arc.UNPACKED_SCHEMA).parquet(f"{out}/lines")
             .where(F.col("reason").isNull()).drop("reason"))
 
@@ -91,8 +92,9 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_archive_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream archives into lines and lines into monthly means (each restarted once); return the means."""
     out = run_dir(spark, "stream_archive_monthly_means")
-    run_available(lambda: start_archive_ingest(spark, tables_dir, f"{out}/lines", f"{out}/checkpoint/ingest",
-                                               glob="station_archives.parquet"))
+    source, glob = table_source(spark, tables_dir, "station_archives")
+    run_available(lambda: start_archive_ingest(spark, source, f"{out}/lines", f"{out}/checkpoint/ingest",
+                                               glob=glob))
     run_available(lambda: start_archive_monthly_means(spark, f"{out}/lines", f"{out}/means",
                                                       f"{out}/checkpoint/means"))
     return read_published(spark, f"{out}/means")
@@ -101,10 +103,11 @@ def stream_archive_monthly_means(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_listing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the listing snapshots, restart once, and return the first-seen table."""
     out = run_dir(spark, "stream_listing_entries")
+    source, glob = table_source(spark, tables_dir, "listing_pages")
 
     def both():
-        table, queue = start_listing_entries(spark, tables_dir, f"{out}/table", f"{out}/new_names",
-                                             f"{out}/checkpoint", glob="listing_pages.parquet")
+        table, queue = start_listing_entries(spark, source, f"{out}/table", f"{out}/new_names",
+                                             f"{out}/checkpoint", glob=glob)
         queue.awaitTermination()
         return table
 

@@ -56,6 +56,17 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/batch={current.batch_id}")
 
 
+def table_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """(folder, file glob) to stream a landed table from: its own folder, or the single file in ``tables_dir``."""
+    path = f"{tables_dir}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return tables_dir, f"{table}.parquet"
+
+
 def run_available(query_factory: Callable[[], StreamingQuery], restarts: int = 1) -> None:
     """Run a stream over everything available, then restart it from its checkpoint ``restarts`` times."""
     for _ in range(1 + restarts):

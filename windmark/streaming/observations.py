@@ -18,6 +18,7 @@ from windmark.streaming.common import (
     parquet_stream,
     read_published,
     run_available,
+    table_source,
     use_rocksdb_state,
 )
 
@@ -78,8 +79,8 @@ def start_location_counts(spark: SparkSession, source_dir: str, table_dir: str,
 
 def _run_over_table(spark: SparkSession, tables_dir: str, name: str, starter) -> DataFrame:
     out = run_dir(spark, name)
-    run_available(lambda: starter(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-                                  glob="obs_lines.parquet"))
+    source, glob = table_source(spark, tables_dir, "obs_lines")
+    run_available(lambda: starter(spark, source, f"{out}/table", f"{out}/checkpoint", glob=glob))
     return read_published(spark, f"{out}/table")
 
 
