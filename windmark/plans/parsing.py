@@ -109,15 +109,19 @@ def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The observation table is partitioned by month (invalid dates fall in the
     null partition) and keeps the raw texts in its ``fields`` struct and each
-    row's quarantine ``reason``; the quarantine table holds the unusable lines
-    with their reason.  One scan of the lines feeds both.
+    row's quarantine ``reason`` (with the raw line for rejected rows); the
+    quarantine table holds the unusable lines with their reason.  One scan of
+    the lines feeds both.
     """
     out = out_dir or run_dir(spark, "landed")
     lines = lines_of(spark, tables_dir)
     obs = drop_header_rows(parse_observations(lines, keep=("file_name", "line_no", "line")))
     reason = rejection_reason(F.col("fields.DATE"), csv_field_count("line"), F.col("fields.LATITUDE"),
                               F.col("fields.LONGITUDE"))
-    checked = typed_observations(obs).withColumn("reason", reason)
+    # The raw line is kept only for rejected rows (the quarantine needs it); the
+    # fields struct already holds every text of the usable ones.
+    checked = (typed_observations(obs).withColumn("reason", reason)
+               .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     checked.write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
     landed = spark.read.parquet(f"{out}/observations")
     quarantine = landed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
