@@ -29,23 +29,37 @@ def parquet_stream(spark: SparkSession, source_dir: str, schema: str, glob: str
     return reader.parquet(source_dir)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def overwrite_publisher(table_dir: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that replaces the published table with the batch's full result.
 
-    The batch (the complete current aggregate) is shaped, written to a folder
-    named by batch id, and a pointer file is then switched to it, so readers see
-    either the previous or the new complete table and a replayed batch writes
-    the same folder again.
+    The batch (the complete current aggregate) is shaped and written to a
+    folder named by batch id, then a pointer file is switched to it, so readers
+    see either the previous or the new complete table and a replayed batch
+    writes the same folder again.  The folder this publisher wrote for its
+    previous batch is removed once the pointer has moved on; folders from
+    earlier runs are left alone.
     """
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{table_dir}/batch={batch_id}"
         batch.persist()
         result = shape(batch) if shape else batch
-        result.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        result.write.mode("overwrite").parquet(target)
         batch.unpersist()
-        spark = batch.sparkSession
         spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
             f"{table_dir}/_current")
+        for old in written:
+            if old != target:
+                _delete(spark, old)
+        written[:] = [target]
 
     return publish
 
