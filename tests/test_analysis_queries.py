@@ -37,3 +37,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, tables, duck, job, sql):
     assert_same_rows(job(spark, tables), duck, sql)
+
+
+def test_station_csv_files_give_the_same_means(spark, tmp_path):
+    import os
+
+    from tests.conftest import data_dir, rows_of_spark
+
+    tables = data_dir("odd")
+    lines = spark.read.parquet(f"{tables}/obs_lines.parquet").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, body in files.items():
+        path = tmp_path / "files" / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in body), encoding="utf-8")
+    got = analysis.monthly_means_of_files(spark, str(tmp_path / "files" / "*" / "*.csv"))
+    assert rows_of_spark(got) == rows_of_spark(analysis.monthly_means(spark, tables))

@@ -93,3 +93,23 @@ def test_registered_streams_accept_table_folders(spark, tmp_path):
     assert rows_of_spark(so.stream_location_series(spark, str(folder))) == rows_of_spark(
         so.stream_location_series(spark, tables))
     assert sa.stream_listing_entries(spark, str(folder)).count() == sa.stream_listing_entries(spark, tables).count()
+
+
+def test_zip_files_landing_in_a_folder(spark, tmp_path):
+    from windmark.sources import archives as arc
+
+    lines = spark.read.parquet(f"{data_dir('odd')}/obs_lines.parquet")
+    packed = str(tmp_path / "packed")
+    arc.pack_archives(lines, packed, files_per_archive=5, work_dir=str(tmp_path / "w")).collect()
+    names = sorted(p.name for p in (tmp_path / "packed").glob("*.zip"))
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for half in (names[: len(names) // 2], names[len(names) // 2:]):
+        for n in half:
+            (landing / n).write_bytes((tmp_path / "packed" / n).read_bytes())
+        run_available(lambda: sa.start_zip_ingest(spark, str(landing), f"{out}/lines", f"{out}/ck"))
+    got = spark.read.parquet(f"{out}/lines").where("reason IS NULL").drop("reason")
+    batch = spark.read.format("binaryFile").load(str(landing)).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"), "content")
+    assert rows_of_spark(got) == rows_of_spark(arc.scan_archives(batch))
+    assert got.count() == lines.count()

@@ -36,6 +36,16 @@ def location_means_of(lines: DataFrame, measures: list[str]) -> DataFrame:
     return agg.location_means(monthly_means_of(lines, measures), measures)
 
 
+def monthly_means_of_files(spark: SparkSession, path: str, measures: list[str] | None = None) -> DataFrame:
+    """Monthly means straight from station CSV files under ``path`` (folder or glob)."""
+    from windmark.operators.projections import project_location_month
+    from windmark.sources.observations import drop_header_rows, read_station_files
+
+    chosen = measures or WIND
+    obs = drop_header_rows(read_station_files(spark, path, ["DATE", "LATITUDE", "LONGITUDE", *chosen]))
+    return agg.monthly_means(project_location_month(obs, chosen), chosen)
+
+
 def monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hourly wind speed and its count per location and calendar month."""
     return monthly_means_of(lines_of(spark, tables_dir), WIND)

@@ -74,3 +74,21 @@ def observations(lines: DataFrame, columns: list[str] | tuple[str, ...],
 def scan_observations(lines: DataFrame) -> DataFrame:
     """Every line, headers included, as ``file_name, line_no`` plus all 125 text columns."""
     return parse_observations(lines)
+
+
+def read_station_files(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Station CSV files under ``path`` (a folder or glob) as ``file_name`` plus layout columns.
+
+    Uses Spark's CSV reader with the declared all-text layout (never inferred)
+    and no header handling: header rows, wherever they are, come through as
+    rows and are removed by :func:`drop_header_rows`, while a headerless
+    file keeps its first record.  ``file_name`` is ``<year folder>/<file>``.
+    """
+    from windmark.functions.text import CSV_OPTIONS
+    from windmark.layout import layout_ddl
+
+    wanted = tuple(LAYOUT) if columns is None else tuple(columns)
+    raw = (spark.read.schema(layout_ddl(LAYOUT)).options(**{k: v for k, v in CSV_OPTIONS.items()})
+           .option("header", "false").option("multiLine", "false").csv(path))
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
+    return raw.select(name.alias("file_name"), *[F.col(f"`{c}`") for c in wanted])

@@ -25,12 +25,42 @@ def start_archive_ingest(spark: SparkSession, source_dir: str, table_dir: str, c
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the lines (and reject rows) of newly delivered archives to the Parquet table ``table_dir``.
 
-    A redelivered archive name is skipped through streaming de-duplication on
-    the name (state: one entry per archive name).  The file sink and the
-    checkpoint make each archive land exactly once across restarts.
+    The source is an arriving archive table (``archive_name, delivered_at,
+    content`` Parquet files).  A redelivered archive name is skipped through
+    streaming de-duplication on the name (state: one entry per archive name).
+    The file sink and the checkpoint make each archive land exactly once
+    across restarts.
     """
     use_rocksdb_state(spark)
     archives = parquet_stream(spark, source_dir, arc.ARCHIVES_SCHEMA, glob, max_files_per_trigger)
+    return _ingest(archives, table_dir, checkpoint, available_now)
+
+
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def zip_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """ZIP files arriving in ``landing_dir`` as ``archive_name, delivered_at, content`` rows.
+
+    Each file needs a new name: the file source tracks paths, so a file
+    overwritten in place is not seen again.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*.zip"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(landing_dir).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
+                                           F.col("modificationTime").alias("delivered_at"), "content")
+
+
+def start_zip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """As :func:`start_archive_ingest`, for ZIP files landing in a folder."""
+    use_rocksdb_state(spark)
+    return _ingest(zip_landing_stream(spark, landing_dir), table_dir, checkpoint, available_now)
+
+
+def _ingest(archives: DataFrame, table_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     fresh = archives.dropDuplicates(["archive_name"]).select("archive_name", "content")
     unpacked = fresh.mapInPandas(arc.unpack_rows, arc.UNPACKED_SCHEMA)
     writer = (unpacked.writeStream.format("parquet").option("path", table_dir)
