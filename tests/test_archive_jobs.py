@@ -105,3 +105,12 @@ def test_pack_small_chunks_number_files_in_name_order(spark, tmp_path):
     assert {r.archive_name: r.members for r in summary} == want
     back = jobs.packed_lines(spark, str(tmp_path / "a"))
     assert back.count() == lines.count()
+
+
+def test_daily_analysis_equals_heatmap_of_archive_means(spark, tmp_path):
+    from windmark.streaming.observations import heatmap_from_monthly
+
+    tables = data_dir("sf0.1")
+    got = jobs.daily_analysis(spark, tables, str(tmp_path / "run"))
+    want = heatmap_from_monthly(jobs.archive_monthly_means(spark, tables))
+    assert rows_of_spark(got) == rows_of_spark(want)
