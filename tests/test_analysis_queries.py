@@ -11,6 +11,7 @@ CASES = [
     (analysis.monthly_means, analysis.MONTHLY_MEANS_SQL),
     (analysis.csv_monthly_means, analysis.CSV_MONTHLY_MEANS_SQL),
     (analysis.location_means, analysis.LOCATION_MEANS_SQL),
+    (analysis.daily_means, analysis.DAILY_MEANS_SQL),
     (analysis.unpivot_measures_job, analysis.UNPIVOT_MEASURES_SQL),
     (analysis.heatmap_layer, analysis.HEATMAP_LAYER_SQL),
     (analysis.all_measures_monthly_means, analysis.ALL_MEASURES_MONTHLY_MEANS_SQL),

@@ -17,6 +17,15 @@ from windmark.layout import snake_name
 LOCATION = ("latitude", "longitude")
 
 
+def means_by(readings: DataFrame, period: str, measures: list[str]) -> DataFrame:
+    """Per location and ``period`` value: ``<m>`` mean of counted values (null if none) and ``<m>_n``."""
+    aggs: list[Column] = []
+    for m in measures:
+        value = coerce_numeric(snake_name(m))
+        aggs += [F.avg(value).alias(snake_name(m)), F.count(value).alias(f"{snake_name(m)}_n")]
+    return readings.groupBy(*LOCATION, period).agg(*aggs)
+
+
 def monthly_means(readings: DataFrame, measures: list[str]) -> DataFrame:
     """Per location and month: ``<m>`` mean of counted values (null if none) and ``<m>_n`` count.
 
@@ -24,11 +33,7 @@ def monthly_means(readings: DataFrame, measures: list[str]) -> DataFrame:
     under their snake names.  Missing values are skipped per measure; every row
     counts, repeats included.
     """
-    aggs: list[Column] = []
-    for m in measures:
-        value = coerce_numeric(snake_name(m))
-        aggs += [F.avg(value).alias(snake_name(m)), F.count(value).alias(f"{snake_name(m)}_n")]
-    return readings.groupBy(*LOCATION, "month").agg(*aggs)
+    return means_by(readings, "month", measures)
 
 
 def monthly_series(monthly: DataFrame, measures: list[str]) -> DataFrame:

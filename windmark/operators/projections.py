@@ -34,11 +34,16 @@ def invalid_date_rows(obs: DataFrame) -> DataFrame:
 
 
 def month_readings(lines: DataFrame, measures: list[str],
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Header-free rows with a valid DATE as ``latitude, longitude, month`` and raw measures."""
+                   keep: tuple[str, ...] = (), with_date: bool = False) -> DataFrame:
+    """Header-free rows with a valid DATE as ``latitude, longitude, month`` and raw measures.
+
+    ``with_date`` also keeps the DATE text as ``date``.
+    """
     obs = observations(lines, ["DATE", "LATITUDE", "LONGITUDE", *measures], keep=keep)
-    return project_location_month(obs, measures).select(*keep, "latitude", "longitude", "month",
-                                                        *[snake_name(m) for m in measures])
+    date = [F.col("DATE").alias("date")] if with_date else []
+    return (obs.where(is_valid_date("DATE"))
+            .select(*keep, F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"),
+                    month_key("DATE").alias("month"), *date, *[F.col(m).alias(snake_name(m)) for m in measures]))
 
 
 def unpivot_measures(location_values: DataFrame, measures: list[str]) -> DataFrame:

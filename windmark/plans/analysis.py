@@ -66,6 +66,19 @@ def csv_monthly_means(spark: SparkSession, tables_dir: str, out_dir: str | None
                     "dry_bulb_temperature", "dry_bulb_temperature_n"))
 
 
+def daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean wind speed and dry-bulb temperature per location and calendar day (``yyyy-MM-dd``).
+
+    The same rules as the monthly means at a finer grain: rows with a valid
+    DATE, counted values only, every row counted.
+    """
+    readings = month_readings(lines_of(spark, tables_dir), WIND_AND_TEMPERATURE, keep=(), with_date=True)
+    days = readings.withColumn("day", F.substring("date", 1, 10)).drop("date", "month")
+    return agg.means_by(days, "day", WIND_AND_TEMPERATURE).select(
+        "latitude", "longitude", "day", "wind_speed", "wind_speed_n", "dry_bulb_temperature",
+        "dry_bulb_temperature_n")
+
+
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each location's monthly wind-speed means as one list sorted by month."""
     return agg.monthly_series(monthly_means(spark, tables_dir), WIND).select(
@@ -214,6 +227,16 @@ SELECT LATITUDE AS latitude, LONGITUDE AS longitude, count(*) AS n_readings,
 FROM obs GROUP BY ALL
 """
 
+DAILY_MEANS_SQL = f"""
+WITH {q.observations_cte(["DATE", "LONGITUDE", "HourlyWindSpeed", "HourlyDryBulbTemperature"])}
+SELECT LATITUDE AS latitude, LONGITUDE AS longitude, substr(DATE, 1, 10) AS day,
+       avg({q.number('HourlyWindSpeed')}) AS wind_speed,
+       count({q.number('HourlyWindSpeed')}) AS wind_speed_n,
+       avg({q.number('HourlyDryBulbTemperature')}) AS dry_bulb_temperature,
+       count({q.number('HourlyDryBulbTemperature')}) AS dry_bulb_temperature_n
+FROM obs WHERE {q.valid_date('DATE')} GROUP BY ALL
+"""
+
 WRITE_RESULTS_SQL = f"""
 WITH m AS ({MONTHLY_MEANS_SQL})
 SELECT latitude, longitude,
