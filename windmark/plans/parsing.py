@@ -129,22 +129,24 @@ def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     return landed.select(*TYPED_COLUMNS)
 
 
-def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unusable observation lines, each with its first failing check."""
-    lines = lines_of(spark, tables_dir)
-    obs = observations(lines, ["DATE", "LATITUDE", "LONGITUDE"], keep=("file_name", "line_no", "line"))
-    _, rejected = split_rejected(with_rejection_reason(obs))
-    return rejected.select("file_name", "line_no", "reason", "line")
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unusable observation lines, each with its first failing check, written as the quarantine table."""
+    _, quarantine = write_quarantine(spark, tables_dir, out_dir)
+    return quarantine
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the quarantine table; return (usable rows, quarantine) with usable rows unchanged."""
+    """Write the quarantine table; return (usable rows unchanged, quarantine table).
+
+    Only the fields the checks need are parsed; the usable rows are the
+    header-free observations with DATE, LATITUDE and LONGITUDE plus the raw line.
+    """
     out = out_dir or run_dir(spark, "quarantine")
     lines = lines_of(spark, tables_dir)
-    obs = drop_header_rows(parse_observations(lines, keep=("file_name", "line_no", "line")))
+    obs = observations(lines, ["DATE", "LATITUDE", "LONGITUDE"], keep=("file_name", "line_no", "line"))
     checked = with_rejection_reason(obs)
-    checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line") \
-        .write.mode("overwrite").parquet(out)
+    _, rejected = split_rejected(checked)
+    rejected.select("file_name", "line_no", "reason", "line").write.mode("overwrite").parquet(out)
     usable, _ = split_rejected(checked)
     return usable, spark.read.parquet(out)
 
