@@ -106,14 +106,17 @@ def duplicate_file_loads(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame, header_flag: Column) -> DataFrame:
     """Per file: how many line numbers n have the same non-header text at n and n + 1.
 
-    Lines are grouped per (file, line number) into their distinct texts, then a
-    window over each file (bounded by the file's length) compares neighbours.
+    Texts are compared by their SHA-256 digest, so the shuffle carries 32 bytes
+    per line instead of the line.  Rows are partitioned by file once; the
+    per-(file, line number) digest sets and the neighbour window (bounded by
+    the file's length) then run without another exchange.
     """
-    texts = (lines.where(~header_flag)
-             .repartition("file_name")
-             .groupBy("file_name", "line_no").agg(F.collect_set("line").alias("texts")))
+    digests = (lines.where(~header_flag)
+               .select("file_name", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"))
+               .repartition("file_name")
+               .groupBy("file_name", "line_no").agg(F.collect_set("digest").alias("texts")))
     w = Window.partitionBy("file_name").orderBy("line_no")
-    paired = texts.select(
+    paired = digests.select(
         "file_name", "line_no", "texts",
         F.lag("line_no").over(w).alias("prev_no"), F.lag("texts").over(w).alias("prev_texts"))
     doubled = paired.where((F.col("prev_no") == F.col("line_no") - 1) & F.arrays_overlap("texts", "prev_texts"))
