@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of_spark
-from windmark.operators import aggregates as agg
 from windmark.plans import analysis, archives as archive_jobs, listings as listing_jobs
-from windmark.sources.observations import read_lines
 from windmark.streaming import archives as sa
 from windmark.streaming import observations as so
 from windmark.streaming.common import read_published, run_available
