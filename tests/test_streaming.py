@@ -110,3 +110,20 @@ def test_zip_files_landing_in_a_folder(spark, tmp_path):
         F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"), "content")
     assert rows_of_spark(got) == rows_of_spark(arc.scan_archives(batch))
     assert got.count() == lines.count()
+
+
+def test_csv_files_landing_in_a_folder(spark, tmp_path):
+    tables = data_dir("odd")
+    rows = spark.read.parquet(f"{tables}/obs_lines.parquet").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_name, []).append(r.line)
+    names = sorted(files)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for part in (names[::2], names[1::2]):
+        for name in part:
+            path = landing / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(line + "\n" for line in files[name]), encoding="utf-8")
+        run_available(lambda: so.start_csv_monthly_means(spark, str(landing), f"{out}/t", f"{out}/ck"))
+    assert rows_of_spark(read_published(spark, f"{out}/t")) == rows_of_spark(analysis.monthly_means(spark, tables))

@@ -114,3 +114,30 @@ SELECT 'WindSpeed' AS measure, latitude, longitude, value, lo, hi,
        CASE WHEN value IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END AS intensity
 FROM loc, b
 """
+
+
+def station_file_stream(spark: SparkSession, landing_dir: str, columns: list[str]) -> DataFrame:
+    """Station CSV files arriving under ``landing_dir`` (``<year>/<station>.csv``), parsed with the declared layout."""
+    from windmark.functions.text import CSV_OPTIONS
+    from windmark.layout import LAYOUT, layout_ddl
+
+    raw = (spark.readStream.schema(layout_ddl(LAYOUT)).options(**CSV_OPTIONS).option("header", "false")
+           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(landing_dir))
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
+    return raw.select(name.alias("file_name"), *[F.col(f"`{c}`") for c in columns])
+
+
+def start_csv_monthly_means(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep monthly wind-speed means current over station CSV files landing in a folder.
+
+    Each new file is read once (the file source tracks paths); header rows are
+    dropped wherever they occur and late rows revise their month.
+    """
+    from windmark.operators.projections import project_location_month
+    from windmark.sources.observations import drop_header_rows
+
+    use_rocksdb_state(spark)
+    obs = drop_header_rows(station_file_stream(spark, landing_dir, ["DATE", "LATITUDE", "LONGITUDE", *WIND]))
+    means = agg.monthly_means(project_location_month(obs, WIND), WIND)
+    return _start(means, overwrite_publisher(table_dir), checkpoint, available_now)
