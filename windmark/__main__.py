@@ -26,6 +26,7 @@ JOBS = {
     "unpivot_measures": analysis.unpivot_measures_job,
     "measure_layers": analysis.measure_layers,
     "heatmap_layer": analysis.heatmap_layer,
+    "request_heatmaps": analysis.request_heatmaps,
     "all_measures_monthly_means": analysis.all_measures_monthly_means,
     "location_series": analysis.location_series,
     "csv_location_series": analysis.csv_location_series,
