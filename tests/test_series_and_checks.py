@@ -176,3 +176,16 @@ def test_scan_observations_shown_columns(spark, duck, tables):
             "REPORT_TYPE", "HourlyDryBulbTemperature", "HourlyWindSpeed"]
     assert_same_rows(parsing.scan_observations_job(spark, tables).select(*cols), duck,
                      parsing.SCAN_OBSERVATIONS_SQL)
+
+
+def test_hll_sketch_error_at_larger_counts(spark):
+    from pyspark.sql import functions as F
+
+    from windmark.operators import approx
+
+    df = spark.range(0, 200_000).select((F.col("id") % 7).alias("g"), F.col("id").cast("string").alias("k"))
+    exact = {r.g: r.n for r in df.groupBy("g").agg(F.countDistinct("k").alias("n")).collect()}
+    got = {r.g: r.est for r in approx.approx_distinct_per_group(df, "g", F.col("k"), "est").collect()}
+    assert all(abs(got[g] - n) <= 0.05 * n for g, n in exact.items())
+    small = spark.range(0, 99).select(F.lit(1).alias("g"), F.col("id").cast("string").alias("k"))
+    assert approx.approx_distinct_per_group(small, "g", F.col("k"), "est").first().est == 99

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL sketch size: exact while a group has few distinct values,
-# about 1.6% relative error beyond.
-HLL_LG_K = 12
+# about 0.8% relative error beyond (so a 5% bound is about six standard errors).
+HLL_LG_K = 14
 
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
