@@ -21,15 +21,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_scan(spark.read.schema(LINES_SCHEMA).parquet(path))
 
 
+# A scan smaller than this many bytes per core is spread over all cores.
+SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than cores.
+    """Spread a small scan over all cores.
 
     Parquet splits by row group, so a small table can arrive in a handful of
-    partitions; parsing is CPU-bound, so those are redistributed round-robin.
-    A large table already has many more splits than cores and is left as it is.
+    partitions while parsing is CPU-bound; such a scan is redistributed
+    round-robin.  The decision uses the optimizer's size estimate (from the
+    file listing), so a large table is neither re-planned nor shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < cores * SPREAD_BYTES_PER_CORE:
         return df.repartition(cores)
     return df
 
