@@ -113,8 +113,9 @@ def unpack_rows(batches: Iterator[pd.DataFrame], clean: bool = True) -> Iterator
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    from windmark.sources.observations import spread_small_scan
+
+    return spread_small_scan(df)
 
 
 def unpack_archives(archives: DataFrame, clean: bool = True, dedupe: bool = True) -> DataFrame:
