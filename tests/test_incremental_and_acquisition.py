@@ -48,7 +48,7 @@ def test_acquisition_through_a_file_mirror(spark, tmp_path):
     for r in packed:
         with zipfile.ZipFile(r.path) as z:
             names = z.namelist()
-            assert len(names) == r.fetched
+            assert len(names) == len(set(names)) == r.members <= r.fetched
             for n in names:
                 year = None
                 for key in files:

@@ -48,9 +48,10 @@ def daily_acquisition(spark: SparkSession, tables_dir: str, out_dir: str | None
                       parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
     """Per run request: draw ``numfile`` listed files of its year, fetch them, pack one archive.
 
-    Distinct URLs over all requests are fetched once.  Files that could not be
-    fetched are left out of the archive and counted as ``failed``; requests
-    with nothing to draw get no archive.
+    Distinct URLs over all requests are fetched once.  An archive stores each
+    drawn file once (in first-draw order); ``drawn``/``fetched``/``failed``
+    count draws.  Files that could not be fetched are left out of the archive;
+    requests with nothing to draw get no archive.
     """
     return daily_acquisition_from(spark, pages_of(spark, tables_dir), requests_of(spark, tables_dir), out_dir,
                                   parallelism, timeout)
@@ -67,15 +68,18 @@ def daily_acquisition_from(spark: SparkSession, pages: DataFrame, requests: Data
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     manifest = spark.read.parquet(f"{out}/manifest")
     fetched = fetched_table(spark, manifest, f"{out}/files", parallelism, timeout)
-    members = manifest.join(fetched, "url")
-    ok = members.where(F.col("error").isNull()).select(
-        F.concat(F.lit("weather-"), F.col("request_id").cast("string"), F.lit(".zip")).alias("archive_name"),
-        "draw", F.col("file_name").alias("member"), "content")
+    # Bytes are joined once per distinct (request, file): a file drawn several
+    # times is stored once, in the order of its first draw.
+    firsts = manifest.groupBy("request_id", "file_name", "url").agg(F.min("draw").alias("draw"))
+    ok = (firsts.join(fetched.where(F.col("error").isNull()).select("url", "content"), "url")
+          .select(F.concat(F.lit("weather-"), F.col("request_id").cast("string"), F.lit(".zip")).alias("archive_name"),
+                  "draw", F.col("file_name").alias("member"), "content"))
     pack_fetched(ok, f"{out}/archives").write.mode("overwrite").parquet(f"{out}/archive_index")
     archives = spark.read.parquet(f"{out}/archive_index")
-    per_request = members.groupBy("request_id").agg(
+    outcomes = manifest.join(fetched.select("url", "error"), "url")
+    per_request = outcomes.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("drawn"), F.count_if(F.col("error").isNull()).alias("fetched"),
         F.count_if(F.col("error").isNotNull()).alias("failed"), F.first("error", ignorenulls=True).alias("error"))
     return per_request.join(
         archives.select(F.regexp_extract("archive_name", r"weather-(\d+)\.zip", 1).cast("bigint").alias("request_id"),
-                        "archive_name", "path"), "request_id", "left")
+                        "archive_name", "members", "path"), "request_id", "left")

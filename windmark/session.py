@@ -24,8 +24,13 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches to and from Python tasks carry whole files (archives,
+    # fetched bodies); a smaller cap keeps several concurrent tasks in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
 }
 
+ARROW_BATCH_BYTES = 16 * 1024 * 1024
+
 
 def build_session(master: str | None = None, app_name: str = "windmark",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -47,6 +52,22 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def limit_arrow_batch_bytes(spark: SparkSession, limit: int = ARROW_BATCH_BYTES) -> None:
+    """Lower the session's Arrow batch size cap to ``limit`` bytes (never raises it).
+
+    Jobs that pass whole files through ``mapInPandas`` call this, so a session
+    with a small heap still holds one batch per concurrent task.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        value = int(str(current).rstrip("b")) if current else None
+    except ValueError:
+        value = None
+    if value is None or value > limit:
+        spark.conf.set(key, str(limit))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

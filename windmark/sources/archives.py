@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windmark.session import limit_arrow_batch_bytes
 from windmark.sources.files import atomic_output, uri_of
 
 ARCHIVES_SCHEMA = "archive_name STRING, delivered_at TIMESTAMP, content BINARY"
@@ -126,6 +127,7 @@ def unpack_archives(archives: DataFrame, clean: bool = True, dedupe: bool = True
     are empty or not station files are rejected; without it members are split
     on line feeds only, which gives back packed lines exactly.
     """
+    limit_arrow_batch_bytes(archives.sparkSession)
     source = distinct_archives(archives) if dedupe else archives
     source = _spread(source.select("archive_name", "content"))
     return source.mapInPandas(lambda it: unpack_rows(it, clean), UNPACKED_SCHEMA)
@@ -167,6 +169,7 @@ def inventory_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def archive_member_inventory(archives: DataFrame) -> DataFrame:
     """Per distinct archive: its members, uncompressed sizes, kinds and line counts."""
+    limit_arrow_batch_bytes(archives.sparkSession)
     source = _spread(distinct_archives(archives).select("archive_name", "content"))
     return source.mapInPandas(inventory_rows, INVENTORY_SCHEMA)
 

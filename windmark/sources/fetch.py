@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from windmark.session import limit_arrow_batch_bytes
 from windmark.sources.files import atomic_output, uri_of
 
 FETCHED_SCHEMA = "url STRING, content BINARY, n_bytes BIGINT, error STRING"
@@ -37,17 +38,30 @@ def fetch_one(url: str, timeout: float) -> tuple[bytes | None, str | None]:
         return None, f"{type(err).__name__}: {getattr(err, 'reason', err)}"
 
 
+# Fetched bodies are handed back to Spark every few files or this many bytes.
+YIELD_FILES = 8
+YIELD_BYTES = 32 * 1024 * 1024
+
+
 def fetch_rows(batches: Iterator[pd.DataFrame], timeout: float) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: fetch each URL, yielding small batches so few bodies are held at once."""
+    columns = ["url", "content", "n_bytes", "error"]
     for batch in batches:
-        out = []
+        out, held = [], 0
         for url in batch["url"]:
             body, error = fetch_one(url, timeout)
             out.append((url, body, None if body is None else len(body), error))
-        yield pd.DataFrame(out, columns=["url", "content", "n_bytes", "error"])
+            held += len(body or b"")
+            if len(out) >= YIELD_FILES or held >= YIELD_BYTES:
+                yield pd.DataFrame(out, columns=columns)
+                out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
 
 def fetch_files(urls: DataFrame, parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
     """``url, content, n_bytes, error`` for each distinct URL; ``parallelism`` caps concurrent requests."""
+    limit_arrow_batch_bytes(urls.sparkSession)
     distinct = urls.select("url").distinct()
     if parallelism:
         distinct = distinct.repartition(parallelism)
@@ -84,6 +98,7 @@ def pack_fetched(members: DataFrame, out_dir: str) -> DataFrame:
     A name drawn twice is stored twice, as drawn.  Rows are partitioned by
     archive and sorted by draw, then streamed into the files.
     """
+    limit_arrow_batch_bytes(members.sparkSession)
     ordered = members.repartition("archive_name").sortWithinPartitions("archive_name", "draw")
     return ordered.select("archive_name", "member", "content").mapInPandas(
         lambda it: archive_rows(it, out_dir), ARCHIVED_SCHEMA)

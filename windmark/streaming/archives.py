@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windmark.session import run_dir
+from windmark.session import limit_arrow_batch_bytes, run_dir
 from windmark.sources import archives as arc
 from windmark.sources import listings
 from windmark.streaming.common import (
@@ -61,6 +61,7 @@ def start_zip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, chec
 
 
 def _ingest(archives: DataFrame, table_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    limit_arrow_batch_bytes(archives.sparkSession)
     fresh = archives.dropDuplicates(["archive_name"]).select("archive_name", "content")
     unpacked = fresh.mapInPandas(arc.unpack_rows, arc.UNPACKED_SCHEMA)
     writer = (unpacked.writeStream.format("parquet").option("path", table_dir)
