@@ -1,0 +1,59 @@
+"""Connected components of a graph that no single machine can hold.
+
+Alternating large-star and small-star steps (Kiveris et al., "Connected Components
+in MapReduce and Beyond", 2014) turn every component into a star around its
+smallest node.  Each step is a grouped minimum, which Spark pre-aggregates, and an
+equi-join, which it can split where one node has very many edges.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windmark.llm.common import durable
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node that has an edge to another one.
+
+    ``component`` is the smallest node reachable.  Edges are undirected; repeated
+    edges, self-edges and edges with a null end change nothing.  Without edges the
+    result is empty.
+    """
+    pairs = durable(
+        edges.select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("parent"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("node") != F.col("parent")))
+        .distinct())
+    before = _digest(pairs)
+    while before[0]:
+        pairs = durable(_small_star(_large_star(pairs)).distinct())
+        after = _digest(pairs)
+        if after == before:
+            break
+        before = after
+    return pairs.select("node", F.col("parent").alias("component"))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour or itself."""
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("node").alias("node"), F.col("parent").alias("other")),
+        F.struct(F.col("parent").alias("node"), F.col("node").alias("other")))).alias("e")).select("e.*")
+    smallest = both.groupBy("node").agg(F.min("other").alias("low"))
+    return (both.where("other > node").join(smallest, "node")
+            .select(F.col("other").alias("node"), F.least("node", "low").alias("parent")))
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    smallest = pairs.groupBy("node").agg(F.min("parent").alias("low"))
+    return (pairs.join(smallest, "node")
+            .select(F.when(F.col("parent") == F.col("low"), F.col("node")).otherwise(F.col("parent")).alias("node"),
+                    F.col("low").alias("parent")))
+
+
+def _digest(pairs: DataFrame) -> tuple:
+    """Equal for equal sets of pairs: their number and two folds of their hashes."""
+    h = F.xxhash64("node", "parent")
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(h), F.sum(h.bitwiseAND(0xFFFFFFFF))).first())
