@@ -23,10 +23,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 2048
 SEED = 5
 # Encodings of words seen lately are kept, up to this many.
-CACHED_WORDS = 400_000
-# Words of which the whole encoding follows from runs of letters, digits and signs.
-PLAIN_WORD = r"[!-&(-;=-~À-ÖØ-öø-ÿ]+"
-RUNS = r"[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
+CACHED_WORDS = 150_000
+# Words in Latin script that hold no special token; the runs into which the vocabulary splits them.
+PLAIN_WORD = r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+"
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -47,7 +47,9 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
     import numpy as np
     from tokenizers import Tokenizer
 
-    whole = Tokenizer.from_file(path)
+    # Tasks already keep all cores busy; threads of their own would only hold memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    whole: list[Tokenizer] = []
     # The same merges without normalising and splitting, for runs that need neither.
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
@@ -71,7 +73,9 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
                 runs += found
                 counts.append(len(found))
             else:
-                known[word] = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                if not whole:
+                    whole.append(Tokenizer.from_file(path))
+                known[word] = np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if easy:
             batches = [" ".join(runs[i:i + 1000]) for i in range(0, len(runs), 1000)]
             ids = np.concatenate([np.array(e.ids, "<u4") for e in runs_only.encode_batch_fast(batches, add_special_tokens=False)])
