@@ -15,9 +15,9 @@ from windmark.llm.common import durable
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``node, component`` for every node that has an edge to another one.
+    """``node, component`` for every linked node but the smallest of each component.
 
-    ``component`` is the smallest node reachable.  Edges are undirected; repeated
+    ``component`` is the smallest node reachable, so nodes without a row are their own.  Edges are undirected; repeated
     edges, self-edges and edges with a null end change nothing.  Without edges the
     result is empty.
     """
