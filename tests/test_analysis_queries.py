@@ -58,26 +58,14 @@ def test_station_csv_files_give_the_same_means(spark, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(analysis.monthly_means(spark, tables))
 
 
-def test_request_heatmaps_follow_each_requests_measures(spark, tables):
+def test_request_heatmaps_cover_all_selected_measures(spark, tables):
     from tests.conftest import rows_of_spark
-    from windmark.layout import measure_label
     from windmark.operators import aggregates as agg
-    from windmark.operators.measures import select_measures
+    from windmark.operators.measures import request_measures
     from windmark.plans.listings import requests_of
 
-    got = analysis.request_heatmaps(spark, tables).cache()
-    reqs = {r.request_id: r.fields for r in requests_of(spark, tables).collect()}
-    rid = next(i for i, f in reqs.items() if f and "temperature" in [p.lower() for p in f if p])
-    measures = select_measures(reqs[rid])
-    lines = analysis.lines_of(spark, tables)
-    want = agg.heatmap_layer(analysis.location_values(lines, measures), with_points=False)
-    mine = got.where(f"request_id = {rid}").drop("request_id")
-    assert rows_of_spark(mine) == rows_of_spark(want)
-    assert {r.measure for r in mine.select("measure").distinct().collect()} == {measure_label(m) for m in measures}
-    selected = {r.request_id for r in got.select("request_id").distinct().collect()}
-    for i, f in reqs.items():
-        try:
-            select_measures(f or [])
-            assert i in selected
-        except ValueError:
-            assert i not in selected
+    chosen = sorted({r.column_name for r in request_measures(requests_of(spark, tables)).collect()})
+    values = analysis.location_values(analysis.lines_of(spark, tables), chosen)
+    want = agg.heatmap_layer(values, with_points=False)
+    got = analysis.request_heatmaps(spark, tables)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))

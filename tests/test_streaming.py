@@ -107,7 +107,7 @@ def test_zip_files_landing_in_a_folder(spark, tmp_path):
         run_available(lambda: sa.start_zip_ingest(spark, str(landing), f"{out}/lines", f"{out}/ck"))
     got = spark.read.parquet(f"{out}/lines").where("reason IS NULL").drop("reason")
     batch = spark.read.format("binaryFile").load(str(landing)).select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"), "content")
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"), F.col("modificationTime").alias("delivered_at"), "content")
     assert rows_of_spark(got) == rows_of_spark(arc.scan_archives(batch))
     assert got.count() == lines.count()
 

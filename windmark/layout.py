@@ -82,8 +82,3 @@ def snake_name(column: str) -> str:
 def layout_ddl(columns: tuple[str, ...] | list[str] = LAYOUT) -> str:
     """All-text DDL schema for the given layout columns (never inferred)."""
     return ", ".join(f"`{c}` STRING" for c in columns)
-
-
-def layout_prefix(through: int) -> tuple[str, ...]:
-    """The layout columns from position 0 through ``through`` inclusive."""
-    return LAYOUT[: through + 1]

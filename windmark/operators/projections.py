@@ -22,8 +22,13 @@ def project_location(obs: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def project_location_month(obs: DataFrame, measures: list[str]) -> DataFrame:
-    """``month, latitude, longitude`` and raw measures for rows with a valid DATE."""
-    return (obs.where(is_valid_date("DATE"))
+    """``month, latitude, longitude`` and raw measures for rows with a valid DATE.
+
+    The same pass counts the rows left out as the observed metric
+    ``invalid_dates.dropped``, which query listeners and the event log receive.
+    """
+    counted = obs.observe("invalid_dates", F.count_if(~is_valid_date("DATE")).alias("dropped"))
+    return (counted.where(is_valid_date("DATE"))
             .select(month_key("DATE").alias("month"), F.col("LATITUDE").alias("latitude"),
                     F.col("LONGITUDE").alias("longitude"), *[F.col(m).alias(snake_name(m)) for m in measures]))
 

@@ -75,13 +75,14 @@ def distinct_requests(requests: DataFrame, within_seconds: int = 600) -> DataFra
     """
     params = ["year", "numfile", "fields", "seed"]
     keyed = requests.select("request_id", "requested_at", *params,
-                            F.unix_timestamp("requested_at").alias("t"))
+                            F.unix_micros(F.col("requested_at").cast("timestamp")).alias("t"))
+    within = within_seconds * 1_000_000
     by_params = Window.partitionBy(*params).orderBy("t", "request_id")
     cand = keyed.withColumn("prev_t", F.lag("t").over(by_params)).withColumn(
         "prev_id", F.lag("request_id").over(by_params))
-    cand = cand.withColumn("candidate", F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") < within_seconds))
+    cand = cand.withColumn("candidate", F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") < within))
 
-    bucket = F.floor(F.col("t") / within_seconds)
+    bucket = F.floor(F.col("t") / within)
     pairs = cand.where("candidate").select(
         "request_id", "t", "prev_t", "prev_id",
         F.explode(F.array(bucket, bucket - 1)).alias("bucket"))

@@ -10,23 +10,23 @@ from windmark.operators import sampling
 from windmark.plans.listings import pages_of, requests_of
 from windmark.session import run_dir
 from windmark.sources import listings
-from windmark.sources.fetch import FETCHED_SCHEMA, fetch_files, pack_fetched
+from windmark.sources.fetch import FETCH_TASKS, FETCHED_SCHEMA, fetch_files, pack_fetched
 
 
-def fetched_table(spark: SparkSession, urls: DataFrame, out: str, parallelism: int | None = None,
+def fetched_table(spark: SparkSession, urls: DataFrame, out: str, parallelism: int = FETCH_TASKS,
                   timeout: float = 30.0) -> DataFrame:
     fetch_files(urls, parallelism, timeout).write.mode("overwrite").parquet(out)
     return spark.read.schema(FETCHED_SCHEMA).parquet(out)
 
 
 def fetch_manifest_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
+                         parallelism: int = FETCH_TASKS, timeout: float = 30.0) -> DataFrame:
     """Fetch every URL of the listings' seeded manifests once; record content, size and error."""
     return fetch_manifest_files_from(spark, pages_of(spark, tables_dir), out_dir, parallelism, timeout)
 
 
 def fetch_manifest_files_from(spark: SparkSession, pages: DataFrame, out_dir: str | None = None,
-                              parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
+                              parallelism: int = FETCH_TASKS, timeout: float = 30.0) -> DataFrame:
     """As :func:`fetch_manifest_files`, over a listing-pages DataFrame."""
     out = out_dir or run_dir(spark, "fetched")
     latest = listings.latest_snapshots(pages)
@@ -45,7 +45,7 @@ def year_sources(pages: DataFrame) -> DataFrame:
 
 
 def daily_acquisition(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
+                      parallelism: int = FETCH_TASKS, timeout: float = 30.0) -> DataFrame:
     """Per run request: draw ``numfile`` listed files of its year, fetch them, pack one archive.
 
     Distinct URLs over all requests are fetched once.  An archive stores each
@@ -58,7 +58,7 @@ def daily_acquisition(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def daily_acquisition_from(spark: SparkSession, pages: DataFrame, requests: DataFrame, out_dir: str | None = None,
-                           parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
+                           parallelism: int = FETCH_TASKS, timeout: float = 30.0) -> DataFrame:
     """As :func:`daily_acquisition`, over listing-pages and run-request DataFrames."""
     out = out_dir or run_dir(spark, "acquisition")
     sources = year_sources(pages)

@@ -247,20 +247,16 @@ FROM m
 
 
 def request_heatmaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heatmap rows of every hourly measure each run request selects, for all requests in one job.
+    """The heatmap of every hourly measure that at least one run request selects.
 
-    The heatmap of all sixteen measures is computed once (location means of
-    monthly means, min-max scale per measure) and joined with the measures
-    each request's field patterns select; requests that select nothing get no
-    rows.  Text-only measures have null values throughout.
+    Requests share it: their own measures pick its rows.  Text-only measures have
+    null values throughout.
     """
     from windmark.operators.measures import request_measures
     from windmark.plans.listings import requests_of
 
-    measures = list(HOURLY_MEASURES)
-    lines = lines_of(spark, tables_dir)
-    heat = agg.heatmap_layer(location_values(lines, measures), with_points=False)
+    heat = agg.heatmap_layer(location_values(lines_of(spark, tables_dir), list(HOURLY_MEASURES)), with_points=False)
     chosen = request_measures(requests_of(spark, tables_dir)).select(
-        "request_id", F.regexp_replace("column_name", "^Hourly", "").alias("measure"))
-    return chosen.join(heat, "measure").select("request_id", "measure", "latitude", "longitude", "value", "lo",
-                                               "hi", "intensity")
+        F.regexp_replace("column_name", "^Hourly", "").alias("measure"))
+    return heat.join(chosen, "measure", "left_semi").select(
+        "measure", "latitude", "longitude", "value", "lo", "hi", "intensity")

@@ -20,9 +20,19 @@ def archives_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arc.read_archives(spark, f"{tables_dir}/station_archives.parquet")
 
 
+def unpacked_archives(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Every line, and every reject with its reason, unpacked once into the table ``out``."""
+    arc.unpack_archives(archives_of(spark, tables_dir)).write.parquet(out)
+    return spark.read.schema(arc.UNPACKED_SCHEMA).parquet(out)
+
+
 def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per line of every readable station-file member of each distinct archive."""
-    return arc.scan_archives(archives_of(spark, tables_dir))
+    """One row per line of every readable station-file member of each distinct archive.
+
+    Rejected archives and members are in the same run's table, as rows with a reason.
+    """
+    unpacked = unpacked_archives(spark, tables_dir, f"{run_dir(spark, 'scan_archives')}/lines")
+    return unpacked.where("reason is null").drop("reason")
 
 
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def archive_member_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean wind speed per location over the station files inside all delivered archives."""
-    lines = arc.scan_archives(archives_of(spark, tables_dir))
+    lines = scan_archives(spark, tables_dir)
     return agg.monthly_means(month_readings(lines, WIND), WIND)
 
 
@@ -50,8 +60,7 @@ def daily_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     table, so the archives are unpacked once.  Nothing is ever deleted.
     """
     out = out_dir or run_dir(spark, "daily_analysis")
-    arc.unpack_archives(archives_of(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/lines")
-    unpacked = spark.read.parquet(f"{out}/lines")
+    unpacked = unpacked_archives(spark, tables_dir, f"{out}/lines")
     arc.archive_rejects(unpacked).write.mode("overwrite").parquet(f"{out}/rejects")
     lines = unpacked.where(F.col("reason").isNull()).drop("reason")
 

@@ -10,6 +10,7 @@ from windmark.functions.urls import source_urls
 from windmark.operators import sampling
 from windmark.operators.measures import request_measures, requests_without_measures
 from windmark.plans.analysis import lines_of
+from windmark.session import run_dir
 from windmark.sources import listings
 
 REQUESTS_SCHEMA = ("request_id BIGINT, requested_at TIMESTAMP, year INT, numfile INT, "
@@ -61,8 +62,13 @@ def request_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run request, the hourly measure columns its field patterns select."""
-    return request_measures(requests_of(spark, tables_dir))
+    """Per run request, the hourly measure columns its field patterns select.
+
+    Requests that select none are written to the run's ``nothing_selected`` table.
+    """
+    requests = requests_of(spark, tables_dir)
+    requests_without_measures(requests).write.parquet(f"{run_dir(spark, 'select_measures')}/nothing_selected")
+    return request_measures(requests)
 
 
 def requests_selecting_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:

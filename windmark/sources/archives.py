@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,8 @@ PACKED_SCHEMA = "archive_name STRING, members BIGINT, lines BIGINT, path STRING"
 
 BOM = "\ufeff"
 CHUNK_LINES = 20000
-# Names repeated in more than this many deliveries are de-duplicated with a
-# shuffle instead of a broadcast of the repeated-name list.
-BROADCAST_NAME_LIMIT = 1_000_000
+# What opening or reading a damaged, truncated or encrypted archive may raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, ValueError, EOFError)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -38,21 +40,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """One row per archive_name.
+    """``archive_name, content`` of the earliest delivery of each name.
 
-    Only names delivered more than once need de-duplication.  Those names are
-    counted first (an aggregate over the name column only); the bounded list is
-    broadcast so the archive bytes are never shuffled, and beyond the limit the
-    repeated rows go through a shuffle.
+    Of deliveries at one moment, the one whose content has the smallest hash counts.
     """
-    repeated = (archives.groupBy("archive_name").count().where(F.col("count") > 1).select("archive_name"))
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return archives
-    names = F.broadcast(repeated) if n_repeated <= BROADCAST_NAME_LIMIT else repeated
-    single = archives.join(names, "archive_name", "left_anti")
-    again = archives.join(names, "archive_name", "left_semi").dropDuplicates(["archive_name"])
-    return single.unionByName(again)
+    first = F.min_by("content", F.struct("delivered_at", F.xxhash64("content")))
+    return archives.groupBy("archive_name").agg(first.alias("content"))
 
 
 def _member_lines(text: str, clean: bool) -> list[str]:
@@ -88,13 +81,13 @@ def unpack_rows(batches: Iterator[pd.DataFrame], clean: bool = True) -> Iterator
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
                 infos = archive.infolist()
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError) as err:
+            except UNREADABLE as err:
                 yield pd.DataFrame([_reject(name, -1, None, f"unreadable archive: {err}")], columns=columns)
                 continue
             for index, info in enumerate(infos):
                 try:
                     data = archive.read(info)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError) as err:
+                except UNREADABLE as err:
                     rejects.append(_reject(name, index, info.filename, f"unreadable member: {err}"))
                     continue
                 kind = member_kind(data)
@@ -113,12 +106,6 @@ def unpack_rows(batches: Iterator[pd.DataFrame], clean: bool = True) -> Iterator
                 yield pd.DataFrame(rejects, columns=columns)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    from windmark.sources.observations import spread_small_scan
-
-    return spread_small_scan(df)
-
-
 def unpack_archives(archives: DataFrame, clean: bool = True, dedupe: bool = True) -> DataFrame:
     """Every line of every member, and one reject row per unreadable archive or rejected member.
 
@@ -129,8 +116,7 @@ def unpack_archives(archives: DataFrame, clean: bool = True, dedupe: bool = True
     """
     limit_arrow_batch_bytes(archives.sparkSession)
     source = distinct_archives(archives) if dedupe else archives
-    source = _spread(source.select("archive_name", "content"))
-    return source.mapInPandas(lambda it: unpack_rows(it, clean), UNPACKED_SCHEMA)
+    return source.select("archive_name", "content").mapInPandas(lambda it: unpack_rows(it, clean), UNPACKED_SCHEMA)
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
@@ -152,13 +138,13 @@ def inventory_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
                 infos = archive.infolist()
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            except UNREADABLE:
                 rows.append([name, -1, None, None, "unreadable", None])
                 continue
             for index, info in enumerate(infos):
                 try:
                     data = archive.read(info)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
+                except UNREADABLE:
                     rows.append([name, index, info.filename, info.file_size, "unreadable", None])
                     continue
                 kind = member_kind(data)
@@ -170,48 +156,45 @@ def inventory_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_member_inventory(archives: DataFrame) -> DataFrame:
     """Per distinct archive: its members, uncompressed sizes, kinds and line counts."""
     limit_arrow_batch_bytes(archives.sparkSession)
-    source = _spread(distinct_archives(archives).select("archive_name", "content"))
-    return source.mapInPandas(inventory_rows, INVENTORY_SCHEMA)
+    return distinct_archives(archives).mapInPandas(inventory_rows, INVENTORY_SCHEMA)
 
 
 # Member timestamps are fixed so that packing the same lines gives the same bytes.
 FIXED_TIME = (1980, 1, 1, 0, 0, 0)
 
 
-def _write_archive(out_dir: str, name: str, members: list[tuple[str, list[str]]]) -> None:
-    with atomic_output(out_dir, name) as stream, zipfile.ZipFile(stream, "w") as archive:
-        for member, lines in members:
-            info = zipfile.ZipInfo(member, date_time=FIXED_TIME)
-            info.compress_type = zipfile.ZIP_DEFLATED
-            archive.writestr(info, "".join(line + "\n" for line in lines).encode("utf-8"))
-
+def write_zips(parts: Iterator[tuple[str, object, str, bytes]], out_dir: str,
+               compression: int = zipfile.ZIP_DEFLATED) -> Iterator[tuple[str, int, int, int]]:
+    """Write ``(archive, member key, member, data)`` parts, in order, as they arrive.
 
-def pack_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
-    """mapInPandas body over rows sorted by (archive, member, line_no): write one ZIP per archive.
-
-    Only the current member's lines are held; a file is closed as soon as the
-    next archive begins.  Writes go to a temporary name first, so a retried
-    task replaces a file atomically with the same bytes.
+    Parts of one archive follow each other, and so do those of one member (equal keys).
+    Nothing but the current part is held.  Yields ``(archive, members, parts, bytes)`` once
+    an archive is closed.  A file gets its name only when complete, so a retried task
+    replaces it whole.
     """
-    current, members, n_lines = None, [], 0
+    for name, rows in groupby(parts, key=itemgetter(0)):
+        members = number = size = 0
+        with atomic_output(out_dir, name) as stream, zipfile.ZipFile(stream, "w") as archive:
+            for _, same in groupby(rows, key=itemgetter(1)):
+                first = next(same)
+                info = zipfile.ZipInfo(first[2], date_time=FIXED_TIME)
+                info.compress_type = compression
+                with archive.open(info, "w", force_zip64=True) as member:
+                    for part in chain([first], same):
+                        member.write(part[3])
+                        number += 1
+                        size += len(part[3])
+                members += 1
+        yield name, members, number, size
 
-    def finish():
-        _write_archive(out_dir, current, members)
-        return pd.DataFrame([[current, len(members), n_lines, uri_of(out_dir, current)]],
-                            columns=["archive_name", "members", "lines", "path"])
 
-    for batch in batches:
-        for archive, member, line in zip(batch["archive_name"], batch["member"], batch["line"]):
-            if archive != current:
-                if current is not None:
-                    yield finish()
-                current, members, n_lines = archive, [], 0
-            if not members or members[-1][0] != member:
-                members.append((member, []))
-            members[-1][1].append(line)
-            n_lines += 1
-    if current is not None:
-        yield finish()
+def pack_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
+    """mapInPandas body over rows sorted by (archive, member, line_no): write one ZIP per archive."""
+    parts = ((archive, member, member, f"{line}\n".encode()) for batch in batches
+             for archive, member, line in zip(batch["archive_name"], batch["member"], batch["line"]))
+    for name, members, lines, _ in write_zips(parts, out_dir):
+        yield pd.DataFrame([[name, members, lines, uri_of(out_dir, name)]],
+                           columns=["archive_name", "members", "lines", "path"])
 
 
 def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200,

@@ -17,15 +17,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from windmark.session import limit_arrow_batch_bytes
-from windmark.sources.files import atomic_output, uri_of
+from windmark.sources.archives import write_zips
+from windmark.sources.files import filesystem, uri_of
 
 FETCHED_SCHEMA = "url STRING, content BINARY, n_bytes BIGINT, error STRING"
 ARCHIVED_SCHEMA = "archive_name STRING, members BIGINT, bytes BIGINT, path STRING"
-FIXED_TIME = (1980, 1, 1, 0, 0, 0)
+# Fetching waits for the host, not for a core, so it takes more tasks than a scan would.
+FETCH_TASKS = 64
 
 
 def fetch_one(url: str, timeout: float) -> tuple[bytes | None, str | None]:
     try:
+        if not url.startswith(("http:", "https:")):
+            files, path = filesystem(url)
+            with files.open_input_stream(path) as stream:
+                return stream.read(), None
         with urllib.request.urlopen(url, timeout=timeout) as response:
             status = getattr(response, "status", 200) or 200
             body = response.read()
@@ -59,37 +65,19 @@ def fetch_rows(batches: Iterator[pd.DataFrame], timeout: float) -> Iterator[pd.D
             yield pd.DataFrame(out, columns=columns)
 
 
-def fetch_files(urls: DataFrame, parallelism: int | None = None, timeout: float = 30.0) -> DataFrame:
-    """``url, content, n_bytes, error`` for each distinct URL; ``parallelism`` caps concurrent requests."""
+def fetch_files(urls: DataFrame, parallelism: int = FETCH_TASKS, timeout: float = 30.0) -> DataFrame:
+    """``url, content, n_bytes, error`` for each distinct URL, fetched in ``parallelism`` tasks."""
     limit_arrow_batch_bytes(urls.sparkSession)
-    distinct = urls.select("url").distinct()
-    if parallelism:
-        distinct = distinct.repartition(parallelism)
-    return distinct.mapInPandas(lambda it: fetch_rows(it, timeout), FETCHED_SCHEMA)
+    return urls.select("url").distinct().repartition(parallelism).mapInPandas(lambda it: fetch_rows(it, timeout), FETCHED_SCHEMA)
 
 
 def archive_rows(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
     """mapInPandas body over rows sorted by (archive, draw): one ZIP per archive, members in draw order."""
-    current, members = None, []
-
-    def finish():
-        size = 0
-        with atomic_output(out_dir, current) as stream, zipfile.ZipFile(stream, "w") as archive:
-            for name, data in members:
-                archive.writestr(zipfile.ZipInfo(name, date_time=FIXED_TIME), data)
-                size += len(data)
-        return pd.DataFrame([[current, len(members), size, uri_of(out_dir, current)]],
-                            columns=["archive_name", "members", "bytes", "path"])
-
-    for batch in batches:
-        for archive, member, content in zip(batch["archive_name"], batch["member"], batch["content"]):
-            if archive != current:
-                if current is not None:
-                    yield finish()
-                current, members = archive, []
-            members.append((member, bytes(content)))
-    if current is not None:
-        yield finish()
+    parts = ((archive, draw, member, bytes(content)) for batch in batches for archive, draw, member, content in
+             zip(batch["archive_name"], batch["draw"], batch["member"], batch["content"]))
+    for name, members, _, size in write_zips(parts, out_dir, zipfile.ZIP_STORED):
+        yield pd.DataFrame([[name, members, size, uri_of(out_dir, name)]],
+                           columns=["archive_name", "members", "bytes", "path"])
 
 
 def pack_fetched(members: DataFrame, out_dir: str) -> DataFrame:
@@ -100,5 +88,5 @@ def pack_fetched(members: DataFrame, out_dir: str) -> DataFrame:
     """
     limit_arrow_batch_bytes(members.sparkSession)
     ordered = members.repartition("archive_name").sortWithinPartitions("archive_name", "draw")
-    return ordered.select("archive_name", "member", "content").mapInPandas(
+    return ordered.select("archive_name", "draw", "member", "content").mapInPandas(
         lambda it: archive_rows(it, out_dir), ARCHIVED_SCHEMA)

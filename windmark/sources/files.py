@@ -8,6 +8,7 @@ file.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from contextlib import contextmanager
 
@@ -20,7 +21,7 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The filesystem and path of a folder or file URI (plain paths and ``file:`` are local)."""
     if "://" not in uri or uri.startswith("file:"):
         return pafs.LocalFileSystem(), os.path.abspath(local_path(uri))
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 class _Stream:

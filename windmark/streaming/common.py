@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,36 +40,33 @@ def _delete(spark: SparkSession, path: str) -> None:
 def overwrite_publisher(table_dir: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that replaces the published table with the batch's full result.
 
-    The batch (the complete current aggregate) is shaped and written to a
-    folder named by batch id, then a pointer file is switched to it, so readers
-    see either the previous or the new complete table and a replayed batch
-    writes the same folder again.  The folder this publisher wrote for its
-    previous batch is removed once the pointer has moved on; folders from
-    earlier runs are left alone.
+    Every attempt at a batch (the complete current aggregate) is shaped and written to a
+    folder of its own, which a line appended to the ``_published`` table then names.  Readers
+    take the newest such line, so they always see one complete table.  Once two newer tables
+    are out, the folder that this publisher wrote is removed again.
     """
     written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{table_dir}/batch={batch_id}"
-        batch.persist()
-        result = shape(batch) if shape else batch
-        result.write.mode("overwrite").parquet(target)
-        batch.unpersist()
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
-            f"{table_dir}/_current")
-        for old in written:
-            if old != target:
-                _delete(spark, old)
-        written[:] = [target]
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        (shape(batch) if shape else batch).write.parquet(f"{table_dir}/{folder}")
+        spark.createDataFrame([(batch_id, folder)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(
+            f"{table_dir}/_published")
+        written.append(f"{table_dir}/{folder}")
+        if len(written) > 2:
+            _delete(spark, written.pop(0))
 
     return publish
 
 
+PUBLISHED_SCHEMA = "batch_id BIGINT, folder STRING"
+
+
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest complete table written by :func:`overwrite_publisher`."""
-    current = spark.read.schema("batch_id BIGINT").json(f"{table_dir}/_current").first()
-    return spark.read.parquet(f"{table_dir}/batch={current.batch_id}")
+    published = spark.read.schema(PUBLISHED_SCHEMA).json(f"{table_dir}/_published")
+    return spark.read.parquet(f"{table_dir}/{published.orderBy(F.desc('batch_id')).first().folder}")
 
 
 def table_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
