@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from windmark.llm.common import DOCUMENT_COLUMNS, read_table
 
-ORDER = 4
+ORDER = 3
 # Sample texts for each language; the only part of the table that training reads.
 SAMPLE_TEXTS = 200
 # Languages with fewer labelled texts than others are learned from what there is.
 MAX_LANGUAGES = 500
-CACHED_WORDS = 300_000
-# Words scored at a time, so that a very long text needs no more memory.
-CHUNK_WORDS = 65536
+CACHED_WORDS = 200_000
+# Words summed and characters scored at a time.
+CHUNK_WORDS, CHUNK_CHARACTERS = 65536, 1 << 20
 UNKNOWN = "und"
 # Bits a byte of difference at which a verdict counts as fully certain.
 CERTAIN_BITS = 0.5
@@ -82,40 +82,49 @@ class ContextModels:
             bits.append(spent if start < len(gram) else spent + 8.0)
         return tuple(bits)
 
-    def word_scorer(self) -> Callable[[bytes], list[float]]:
-        """A function giving the bits each language needs for a word and the space after it."""
-        costs: dict[bytes, tuple[float, ...]] = {}
-
-        def word_bits(word: bytes) -> list[float]:
-            line, found = b" " + word + b" ", []
-            for end in range(1, len(line)):
-                gram = line[max(0, end - self.order):end + 1]
-                if gram not in costs:
-                    if len(costs) > CACHED_WORDS:
-                        costs.clear()
-                    costs[gram] = self.byte_bits(gram)
-                found.append(costs[gram])
-            return [sum(column) for column in zip(*found)]
-
-        return word_bits
-
-    def text_scorer(self) -> Callable[[str], list[float]]:
-        """A function giving the bits each language needs for a whole text."""
-        word_bits, place, table = self.word_scorer(), {}, []
-
-        def text_bits(text: str) -> list[float]:
-            words, total = _words(text), np.zeros(len(self.languages))
-            for at in range(0, len(words), CHUNK_WORDS):
-                part = words[at:at + CHUNK_WORDS]
-                if len(place) > CACHED_WORDS:
-                    place.clear()
-                    table.clear()
-                for word in set(part).difference(place):
-                    place[word] = len(table)
-                    table.append(word_bits(word))
-                used, times = np.unique([place[word] for word in part], return_counts=True)
-                total += times @ np.array([table[i] for i in used.tolist()])
-            return total.tolist()
+    def text_scorer(self) -> Callable[[list[str]], np.ndarray]:
+        """A function giving, per text, the bits that each language needs for all of it.
+
+        Each distinct run of bytes up to the order, and from those each distinct word, is
+        scored once; rows of ``runs`` and ``words`` hold the bits by language.
+        """
+        order, languages = self.order, len(self.languages)
+        run_at: dict[bytes, int] = {}
+        word_at: dict[bytes, int] = {}
+        runs, words = np.zeros((0, languages)), np.zeros((0, languages))
+
+        def learn(new: list[bytes]) -> None:
+            nonlocal runs, words
+            if len(run_at) > CACHED_WORDS:
+                run_at.clear()
+                runs = runs[:0]
+            grams, starts = [], []
+            for word in new:
+                line = b" " + word + b" "
+                starts.append(len(grams))
+                grams += [line[:end] for end in range(2, min(order, len(line)) + 1)]
+                grams += [line[at:at + order + 1] for at in range(len(line) - order)]
+            unknown = list(set(grams).difference(run_at))
+            if unknown:
+                run_at.update(zip(unknown, range(len(runs), len(runs) + len(unknown))))
+                runs = np.vstack([runs, [self.byte_bits(gram) for gram in unknown]])
+            word_at.update(zip(new, range(len(words), len(words) + len(new))))
+            words = np.vstack([words, np.add.reduceat(runs[[run_at[gram] for gram in grams]], starts)])
+
+        def text_bits(texts: list[str]) -> np.ndarray:
+            nonlocal words
+            if len(word_at) > CACHED_WORDS:
+                word_at.clear()
+                words = words[:0]
+            found = [_words(text) for text in texts]
+            new = set().union(*found).difference(word_at)
+            if new:
+                learn(list(new))
+            totals = np.zeros((len(texts), languages))
+            for total, own in zip(totals, found):
+                for at in range(0, len(own), CHUNK_WORDS):
+                    total += words[[word_at[word] for word in own[at:at + CHUNK_WORDS]]].sum(axis=0)
+            return totals
 
         return text_bits
 
@@ -159,19 +168,27 @@ def language_udf(samples: list[tuple[str, str]], order: int = ORDER) -> Callable
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, text_bits = models.value.languages, models.value.text_scorer()
 
-        def verdict(text: str | None) -> dict:
-            if not languages or text is None or not any(map(str.isalpha, text)):
-                return {"lang": UNKNOWN, "score": 0.0}
+        def verdicts(texts: list[str]) -> Iterator[dict]:
             if len(languages) == 1:
-                return {"lang": languages[0], "score": 1.0}
-            bits = text_bits(text)
-            best, second = sorted(bits)[:2]
-            margin = (second - best) / len(text)
-            return {"lang": languages[bits.index(best)], "score": min(1.0, margin / CERTAIN_BITS)}
+                yield from ({"lang": languages[0], "score": 1.0} for _ in texts)
+                return
+            for text, bits in zip(texts, text_bits(texts).tolist()):
+                best, second = sorted(bits)[:2]
+                yield {"lang": languages[bits.index(best)], "score": min(1.0, (second - best) / len(text) / CERTAIN_BITS)}
 
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
-        for texts in batches:
-            yield pa.array((verdict(t.as_py()) for t in texts), kind)
+        for batch in batches:
+            results, waiting, size = [{"lang": UNKNOWN, "score": 0.0}] * len(batch), {}, 0
+            for i, value in enumerate(batch):
+                text = value.as_py()
+                if languages and text and any(map(str.isalpha, text)):
+                    waiting[i] = text
+                    size += len(text)
+                if waiting and (size >= CHUNK_CHARACTERS or i == len(batch) - 1):
+                    for at, found in zip(waiting, verdicts(list(waiting.values()))):
+                        results[at] = found
+                    waiting, size = {}, 0
+            yield pa.array(results, kind)
 
     return F.arrow_udf(identify, "struct<lang: string, score: double>")
 
@@ -191,6 +208,7 @@ def known_language(docs: DataFrame) -> DataFrame:
     Documents without letters, and those that two languages fit about equally well, go.
     """
     kept = docs.select(*DOCUMENT_COLUMNS)
-    identify = language_udf(sample_texts(kept))
+    # Not to be evaluated again for the filter.
+    identify = language_udf(sample_texts(kept)).asNondeterministic()
     found = kept.withColumn("found", identify("text")).where(F.col("found.score") >= LEAST_SCORE)
     return found.withColumn("lang", F.col("found.lang")).select(*DOCUMENT_COLUMNS)
