@@ -23,9 +23,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 2048
 SEED = 5
 # Encodings of words seen lately are kept, up to this many.
-CACHED_WORDS = 150_000
-# Words in Latin script that hold no special token; the runs into which the vocabulary splits them.
-PLAIN_WORD = r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+"
+CACHED_WORDS = 400_000
+# Words in Latin script, and the runs into which the vocabulary splits them.
+PLAIN_WORD = r"[!-~À-ÖØ-öø-ÿ]+"
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
 
 
@@ -67,7 +67,7 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
         easy, runs, counts = [], [], []
         for word in words:
             text = word.decode("utf-8", "replace")
-            if plain(text):
+            if plain(text) and "<|" not in text:
                 found = find_runs(text.lower())
                 easy.append(word)
                 runs += found
