@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,32 +63,31 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
     ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     plain, find_runs = re.compile(PLAIN_WORD).fullmatch, re.compile(RUNS).findall
     known: dict[bytes, bytes] = {}
+    run_ids: dict[str, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
-        easy, runs, counts = [], [], []
+        split: dict[bytes, list[str]] = {}
         for word in words:
             text = word.decode("utf-8", "replace")
             if plain(text) and "<|" not in text:
-                found = find_runs(text.lower())
-                easy.append(word)
-                runs += found
-                counts.append(len(found))
+                split[word] = find_runs(text.lower())
             else:
                 if not whole:
                     whole.append(Tokenizer.from_file(path))
                 known[word] = np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if easy:
-            batches = [" ".join(runs[i:i + 1000]) for i in range(0, len(runs), 1000)]
+        new = list(set(chain.from_iterable(split.values())).difference(run_ids))
+        if new:
+            batches = [" ".join(new[i:i + 1000]) for i in range(0, len(new), 1000)]
             ids = np.concatenate([np.array(e.ids, "<u4") for e in runs_only.encode_batch_fast(batches, add_special_tokens=False)])
-            ends = (np.flatnonzero(ends_run[ids]) + 1)[np.cumsum(counts) - 1] * 4
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(easy, ends.tolist()):
-                known[word] = raw[start:end]
-                start = end
+            ends, raw = [0, *(4 * np.flatnonzero(ends_run[ids]) + 4).tolist()], ids.tobytes()
+            run_ids.update((run, raw[start:end]) for run, start, end in zip(new, ends, ends[1:]))
+        for word, runs in split.items():
+            known[word] = b"".join([run_ids[run] for run in runs])
 
     def encode(texts: list[list[bytes]]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
+            run_ids.clear()
         new = set().union(*texts).difference(known)
         if new:
             learn(list(new))
