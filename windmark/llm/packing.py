@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 2048
 SEED = 5
 # Encodings of words seen lately are kept, up to this many.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 # Words in Latin script, and the runs into which the vocabulary splits them.
 PLAIN_WORD = r"[!-~À-ÖØ-öø-ÿ]+"
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
@@ -35,12 +36,14 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+@cache
 def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
     """A function that encodes texts given as lists of words: ``encode(texts) -> list of id bytes``.
 
     The vocabulary splits at white space before anything else, so a text's ids are
     those of its words in turn, and each distinct word is encoded once.  Ids are
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers.  A Python worker keeps its encoder, and so
+    the words it knows, from one task to the next.
     """
     import json
     import re
@@ -63,31 +66,30 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
     ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     plain, find_runs = re.compile(PLAIN_WORD).fullmatch, re.compile(RUNS).findall
     known: dict[bytes, bytes] = {}
-    run_ids: dict[str, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
-        split: dict[bytes, list[str]] = {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
+        texts, simple, lowered = b"\n".join(words).decode("utf-8", "replace").split("\n"), [], []
+        for word, text in zip(words, texts):
             if plain(text) and "<|" not in text:
-                split[word] = find_runs(text.lower())
+                simple.append(word)
+                lowered.append(text.lower())
             else:
                 if not whole:
                     whole.append(Tokenizer.from_file(path))
                 known[word] = np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        new = list(set(chain.from_iterable(split.values())).difference(run_ids))
-        if new:
-            batches = [" ".join(new[i:i + 1000]) for i in range(0, len(new), 1000)]
+        if simple:
+            # All runs are encoded in one go; a word's ids lie between the ends of its first and last run.
+            split = list(map(find_runs, lowered))
+            runs = list(chain.from_iterable(split))
+            batches = [" ".join(runs[i:i + 1000]) for i in range(0, len(runs), 1000)]
             ids = np.concatenate([np.array(e.ids, "<u4") for e in runs_only.encode_batch_fast(batches, add_special_tokens=False)])
-            ends, raw = [0, *(4 * np.flatnonzero(ends_run[ids]) + 4).tolist()], ids.tobytes()
-            run_ids.update((run, raw[start:end]) for run, start, end in zip(new, ends, ends[1:]))
-        for word, runs in split.items():
-            known[word] = b"".join([run_ids[run] for run in runs])
+            run_ends = 4 * np.flatnonzero(ends_run[ids]) + 4
+            ends, raw = run_ends[np.cumsum(list(map(len, split))) - 1].tolist(), ids.tobytes()
+            known.update((word, raw[start:end]) for word, start, end in zip(simple, [0, *ends], ends))
 
     def encode(texts: list[list[bytes]]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
-            run_ids.clear()
         new = set().union(*texts).difference(known)
         if new:
             learn(list(new))
