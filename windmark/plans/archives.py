@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windmark.functions.times import is_valid_date, month_key
 from windmark.layout import WIND_SPEED
 from windmark.operators import aggregates as agg
 from windmark.operators.projections import month_readings, unpivot_measures
@@ -55,9 +56,9 @@ def daily_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """From delivered archives to the plot-ready wind-speed heatmap table.
 
     Writes, under one run folder: ``lines`` (unpacked lines and reject rows),
-    ``rejects``, ``location_series`` (raw readings per location in file order),
-    ``monthly_means`` and ``heatmap``.  Each stage reads the previous stage's
-    table, so the archives are unpacked once.  Nothing is ever deleted.
+    ``rejects``, ``readings`` (the parsed fields), ``location_series`` (the same per
+    location in file order), ``monthly_means`` and ``heatmap``.  Each stage reads an
+    earlier stage's table, so archives are unpacked and lines parsed once.  Nothing is ever deleted.
     """
     out = out_dir or run_dir(spark, "daily_analysis")
     unpacked = unpacked_archives(spark, tables_dir, f"{out}/lines")
@@ -67,10 +68,13 @@ def daily_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     obs = observations(lines, ["LATITUDE", "LONGITUDE", "DATE", WIND_SPEED], keep=ARCHIVE_LINE_KEYS)
     (obs.select(F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"), *ARCHIVE_LINE_KEYS,
                 F.col("DATE").alias("date"), F.col(WIND_SPEED).alias("wind_speed"))
-     .orderBy("latitude", "longitude", "archive_name", "member_index", "line_no")
+     .write.mode("overwrite").parquet(f"{out}/readings"))
+    readings = spark.read.parquet(f"{out}/readings")
+    (readings.orderBy("latitude", "longitude", "archive_name", "member_index", "line_no")
      .write.mode("overwrite").parquet(f"{out}/location_series"))
 
-    agg.monthly_means(month_readings(lines, WIND), WIND).write.mode("overwrite").parquet(f"{out}/monthly_means")
+    dated = readings.where(is_valid_date("date")).withColumn("month", month_key("date"))
+    agg.monthly_means(dated, WIND).write.mode("overwrite").parquet(f"{out}/monthly_means")
     monthly = spark.read.parquet(f"{out}/monthly_means")
     long = unpivot_measures(agg.location_means(monthly, WIND), WIND)
     agg.heatmap_layer(long, with_points=False).write.mode("overwrite").parquet(f"{out}/heatmap")

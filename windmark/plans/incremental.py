@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windmark.layout import WIND_SPEED
@@ -15,16 +15,17 @@ from windmark.sources.monthly_store import merge_load, monthly_means_of_store
 WIND = [WIND_SPEED]
 
 
-def file_loads(lines: DataFrame, loads: int, work_dir: str) -> DataFrame:
-    """``file_name, load``: distinct files split into ``loads`` consecutive groups in name order.
+def load_ranges(lines: DataFrame, loads: int, work_dir: str) -> list[Row]:
+    """``load, first, last, files``: distinct file names split into ``loads`` consecutive ranges.
 
     File names are ranked with a range-partitioned global rank, so no single
-    task sorts every name.
+    task sorts every name; one small row per load comes back.
     """
-    names = lines.select("file_name").distinct()
-    ranked = global_rank(names, "file_name", f"{work_dir}/ranked_files")
-    total = ranked.count()
-    return ranked.select("file_name", F.floor(F.col("rank") * loads / F.lit(total)).cast("int").alias("load"))
+    ranked = global_rank(lines.select("file_name").distinct(), "file_name", f"{work_dir}/ranked_files")
+    load = F.floor(F.col("rank") * loads / F.lit(ranked.count())).cast("int")
+    return (ranked.groupBy(load.alias("load"))
+            .agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"), F.count("*").alias("files"))
+            .orderBy("load").collect())
 
 
 def upsert_monthly_means(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -32,15 +33,15 @@ def upsert_monthly_means(spark: SparkSession, tables_dir: str, table_dir: str |
     """Load the landed files in ``loads`` increments (file-name order), merging each into the store.
 
     The final table equals the monthly means over all files at once, because
-    every month keeps its combinable sum and count.
+    every month keeps its combinable sum and count.  Each load reads its range of
+    file names only.  Running the same loads into the same table again adds nothing.
     """
     work = run_dir(spark, "monthly_store")
     table = table_dir or f"{work}/table"
     lines = lines_of(spark, tables_dir)
-    assigned = lines.join(file_loads(lines, loads, work), "file_name")
-    for load in range(loads):
-        part = assigned.where(F.col("load") == load).drop("load")
-        merge_load(spark, table, month_readings(part, WIND), WIND)
+    for r in load_ranges(lines, loads, work) or [Row(load=0, first=None, last=None, files=0)]:
+        part = lines.where(F.col("file_name").between(r["first"], r["last"]))
+        merge_load(spark, table, month_readings(part, WIND), WIND, f"{r['first']} to {r['last']}, {r['files']} files")
     return monthly_means_of_store(spark, table, WIND)
 
 

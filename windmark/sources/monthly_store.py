@@ -44,38 +44,59 @@ def _combine(parts: DataFrame, measures: list[str]) -> DataFrame:
     return parts.groupBy(*KEY).agg(*aggs, F.sum("rows").alias("rows"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and a function from text to its path type."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
 
 def read_store(spark: SparkSession, table_dir: str, measures: list[str]) -> DataFrame:
     return spark.read.schema(store_schema(measures)).parquet(table_dir)
 
 
-def merge_load(spark: SparkSession, table_dir: str, readings: DataFrame, measures: list[str]) -> None:
+def merge_load(spark: SparkSession, table_dir: str, readings: DataFrame, measures: list[str],
+               load_id: str | None = None) -> None:
     """Merge one load (month readings) into the stored table by location and month.
 
     The load's state is staged first; only the months it contains are read
     from the table, combined with it, staged again and written back with a
     dynamic partition overwrite.  The month list is bounded by the calendar
     range of the load, not by its size.
+
+    A ``load_id`` that was merged before is skipped.  The months to write are complete
+    in ``<table_dir>_loads`` before the table is touched, so a load that stopped half way
+    is finished by the next call and counts once.  One load may run at a time.
     """
+    loads = f"{table_dir}_loads"
+    fs, to_path = _file_system(spark, table_dir)
+    fs.mkdirs(to_path(loads))
+    name = uuid.uuid5(uuid.NAMESPACE_OID, load_id).hex if load_id else uuid.uuid4().hex
+    known = {status.getPath().getName() for status in fs.listStatus(to_path(loads))}
+    for unfinished in sorted(n for n in known if "." not in n and f"{n}.done" not in known):
+        _publish(spark, table_dir, unfinished, measures)
+    if name in known:
+        return
+
     staging = f"{table_dir}_staging/{uuid.uuid4().hex[:12]}"
     monthly_partials(readings, measures).write.parquet(f"{staging}/load")
     load = spark.read.schema(store_schema(measures)).parquet(f"{staging}/load")
-    if _exists(spark, table_dir):
+    if fs.exists(to_path(table_dir)):
         months = [r.month for r in load.select("month").distinct().collect()]
         touched = read_store(spark, table_dir, measures).where(F.col("month").isin(months))
-        cols = load.columns
-        _combine(touched.select(*cols).unionByName(load), measures).write.parquet(f"{staging}/merged")
-        merged = spark.read.schema(store_schema(measures)).parquet(f"{staging}/merged")
-    else:
-        merged = load
+        load = _combine(touched.select(*load.columns).unionByName(load), measures)
+    load.write.parquet(f"{staging}/merged")
+    if not fs.rename(to_path(f"{staging}/merged"), to_path(f"{loads}/{name}")):
+        raise OSError(f"cannot move {staging}/merged to {loads}/{name}")
+    _publish(spark, table_dir, name, measures)
+
+
+def _publish(spark: SparkSession, table_dir: str, name: str, measures: list[str]) -> None:
+    """Write a staged load's months over those of the table; doing it again changes nothing."""
+    merged = spark.read.schema(store_schema(measures)).parquet(f"{table_dir}_loads/{name}")
     (merged.select(*[c for c in merged.columns if c != "month"], "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir))
+    fs, to_path = _file_system(spark, table_dir)
+    fs.mkdirs(to_path(f"{table_dir}_loads/{name}.done"))
 
 
 def monthly_means_of_store(spark: SparkSession, table_dir: str, measures: list[str]) -> DataFrame:
