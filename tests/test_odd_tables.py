@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, assert_same_rows, data_dir
-from windmark.plans import analysis, listings, parsing, quality
+from windmark.plans import analysis, climate, listings, parsing, quality
+from windmark.streaming import observations as stream_observations
 
 CASES = [
     (analysis.csv_monthly_means, analysis.CSV_MONTHLY_MEANS_SQL),
@@ -21,6 +22,11 @@ CASES = [
     (quality.duplicate_file_loads, quality.DUPLICATE_FILE_LOADS_SQL),
     (quality.repeated_lines, quality.REPEATED_LINES_SQL),
     (quality.late_corrections, quality.LATE_CORRECTIONS_SQL),
+    (climate.monthly_departures, climate.MONTHLY_DEPARTURES_SQL),
+    (climate.wind_rose, climate.WIND_ROSE_SQL),
+    (climate.daily_summary_check, climate.DAILY_SUMMARY_CHECK_SQL),
+    (climate.station_month_coverage, climate.STATION_MONTH_COVERAGE_SQL),
+    (stream_observations.stream_current_conditions, stream_observations.CURRENT_CONDITIONS_SQL),
     (listings.listing_entries, listings.LISTING_ENTRIES_SQL),
     (listings.listing_snapshot_changes, listings.LISTING_SNAPSHOT_CHANGES_SQL),
     (listings.unlanded_listed_files, listings.UNLANDED_LISTED_FILES_SQL),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from windmark.plans import acquisition, analysis, archives, incremental, listings, parsing, quality, saved_results
+from windmark.plans import acquisition, analysis, archives, climate, incremental, listings, parsing, quality, saved_results
 from windmark.streaming import archives as stream_archives
 from windmark.streaming import observations as stream_observations
 
@@ -42,6 +42,10 @@ JOBS = {
     "dropped_for_invalid_date": parsing.dropped_for_invalid_date,
     "land_observations": parsing.land_observations,
     "quarantine_bad_rows": parsing.quarantine_bad_rows,
+    "monthly_departures": climate.monthly_departures,
+    "wind_rose": climate.wind_rose,
+    "daily_summary_check": climate.daily_summary_check,
+    "station_month_coverage": climate.station_month_coverage,
     "measure_coverage": quality.measure_coverage,
     "flag_counts": quality.flag_counts,
     "colocated_stations": quality.colocated_stations,
@@ -76,6 +80,7 @@ JOBS = {
     "stream_monthly_means": stream_observations.stream_monthly_means,
     "stream_heatmap_layer": stream_observations.stream_heatmap_layer,
     "stream_location_series": stream_observations.stream_location_series,
+    "stream_current_conditions": stream_observations.stream_current_conditions,
     "stream_archive_ingest": stream_archives.stream_archive_ingest,
     "stream_archive_monthly_means": stream_archives.stream_archive_monthly_means,
     "stream_listing_entries": stream_archives.stream_listing_entries,

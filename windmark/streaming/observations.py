@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windmark.layout import WIND_SPEED
+from windmark.functions.numbers import coerce_numeric
+from windmark.functions.times import is_valid_date, parse_observed_at
+from windmark.layout import DRY_BULB, WIND_SPEED
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import MONTHLY_MEANS_SQL
 from windmark.operators import aggregates as agg
@@ -77,6 +79,32 @@ def start_location_counts(spark: SparkSession, source_dir: str, table_dir: str,
     return _start(location_counts_stream(lines), overwrite_publisher(table_dir), checkpoint, available_now)
 
 
+def current_conditions_stream(lines: DataFrame) -> DataFrame:
+    """Per station, its report with the latest DATE; daily and monthly summaries are left out.
+
+    Of reports at one time, the one furthest on in the greatest file name counts.  Values
+    missing in that report stay null.
+    """
+    obs = observations(lines, ["STATION", "DATE", "LATITUDE", "LONGITUDE", "NAME", "REPORT_TYPE", DRY_BULB, WIND_SPEED],
+                       keep=("file_name", "line_no", "line"))
+    summary = F.coalesce(F.trim("REPORT_TYPE").isin("SOD", "SOM"), F.lit(False))
+    report = F.struct(
+        parse_observed_at("DATE").alias("observed_at"), "file_name", "line_no", "line",
+        F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"), F.col("NAME").alias("name"),
+        coerce_numeric(WIND_SPEED).alias("wind_speed"), coerce_numeric(DRY_BULB).alias("dry_bulb_temperature"))
+    latest = (obs.where(is_valid_date("DATE") & F.col("STATION").isNotNull() & ~summary)
+              .groupBy(F.col("STATION").alias("station")).agg(F.max(report).alias("report")))
+    return latest.select("station", "report.*").drop("file_name", "line_no", "line")
+
+
+def start_current_conditions(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
+                             glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep each station's latest report current in ``table_dir``; late lines never replace a later report."""
+    use_rocksdb_state(spark)
+    lines = parquet_stream(spark, source_dir, LINES_SCHEMA, glob)
+    return _start(current_conditions_stream(lines), overwrite_publisher(table_dir), checkpoint, available_now)
+
+
 def _run_over_table(spark: SparkSession, tables_dir: str, name: str, starter) -> DataFrame:
     out = run_dir(spark, name)
     source, glob = table_source(spark, tables_dir, "obs_lines")
@@ -99,6 +127,22 @@ def stream_location_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_over_table(spark, tables_dir, "stream_location_counts", start_location_counts)
 
 
+def stream_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines into each station's latest report, restart once, and return them."""
+    return _run_over_table(spark, tables_dir, "stream_current_conditions", start_current_conditions)
+
+
+CURRENT_CONDITIONS_SQL = f"""
+WITH {q.observations_cte(['STATION', 'DATE', 'LONGITUDE', 'NAME', 'REPORT_TYPE', DRY_BULB, WIND_SPEED],
+                         keep='file_name, line_no, line')}
+SELECT STATION AS station, strptime(DATE, '%Y-%m-%dT%H:%M:%S') AS observed_at, LATITUDE AS latitude,
+       LONGITUDE AS longitude, NAME AS name, {q.number(WIND_SPEED)} AS wind_speed,
+       {q.number(DRY_BULB)} AS dry_bulb_temperature
+FROM obs
+WHERE {q.valid_date('DATE')} AND STATION IS NOT NULL AND coalesce(trim(REPORT_TYPE), '') NOT IN ('SOD', 'SOM')
+QUALIFY row_number() OVER (PARTITION BY STATION ORDER BY DATE DESC, file_name DESC, line_no DESC, line DESC) = 1
+"""
+
 LOCATION_COUNTS_SQL = f"""
 WITH {q.observations_cte(['DATE', 'LONGITUDE', 'HourlyWindSpeed'])}
 SELECT LATITUDE AS latitude, LONGITUDE AS longitude, count(*) AS n_readings, count(HourlyWindSpeed) AS n_wind,
