@@ -43,6 +43,22 @@ def test_encoded_secret_is_found_where_it_stands(encode):
     assert "abcd" not in secrets.redact(text)
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda b: b"\x00\xff\x80" + b])
+@pytest.mark.parametrize("before, wrap, after", [
+    ("Here it is\n", "\n", "\nThanks a lot"), ("key: ", "\r\n  ", " and more"), ('{"key": "', "\\n", '"}'),
+    ("https://host.com/cb/", "", "/next"), ("https://host.com/call-back_", "", "?a=b"),
+])
+def test_secret_in_wrapped_or_joined_base64_is_found_where_it_stands(pack, before, wrap, after):
+    # Made-up text that does not compress away, with the secret across the first line's end.
+    words = " ".join(f"{i * 7919 % 10007:x}" for i in range(60))
+    inner = base64.b64encode(pack(f"{words[:46]} {SECRET} {words}".encode())).decode()
+    inner = wrap.join(inner[i:i + 76] for i in range(0, len(inner), 76))
+    text = before + inner + after
+    (start, end, kind), = secrets.find_secrets(text)[1]
+    assert kind == "assign" and len(before) <= start < end <= len(before) + len(inner)
+    assert secrets.find_secrets(secrets.redact(text))[1] == []
+
+
 def test_same_encoded_secret_twice_and_data_that_unpacks_to_itself():
     run = base64.b64encode(b"token=abcdefgh12").decode()
     assert [s[:2] for s in secrets.find_secrets(f"{run} {run}")[1]] == [(0, len(run)), (len(run) + 1, 2 * len(run) + 1)]

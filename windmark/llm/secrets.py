@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +32,19 @@ NAMES = ("passw", "secret", "token", "api_key", "apikey")
 
 PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
-# The shortest secret, an assignment of eight characters, takes 19 in base64.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}={0,2}")
+# The shortest secret, an assignment of eight characters, takes 14 bytes, and 19 characters in base64.
+LEAST_ENCODED = 19
+READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{14,}")
+# Base64 may be wrapped, with line breaks that are real or, as in JSON, escaped, and indented.
+BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])((?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_-]+(?=[\r\n\\]))"
+                    rf"(?:{BREAK.pattern}[A-Za-z0-9+/_-]+)*)={{0,2}}")
+STANDARD = str.maketrans("-_", "+/")
+# How gzip and zlib data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # Compressed data may unpack to this much; a larger layer is left closed, as it could fill the memory.
 MAX_UNPACKED = 64 << 20
+FED_BYTES = 16 << 10
 
 Span = tuple[int, int, str]
 
@@ -55,21 +64,19 @@ def scan(text: str) -> list[Span]:
 class Layer:
     """A text and, for layers that were unwrapped, where its characters came from.
 
-    ``starts`` holds where each stretch begins in this text, ``sources`` the stretch's
-    ``(start, end, literal)`` in the layer outside; literal stretches map one to one.
+    ``place`` turns a span of this text into one of the layer outside.  Unpacked layers
+    keep their bytes in ``data``, as more compressed data may be among them.
     """
 
-    def __init__(self, text: str, outside: Layer | None = None, starts: list[int] = (), sources: list[tuple] = ()):
-        self.text, self.outside, self.starts, self.sources = text, outside, starts, sources
+    def __init__(self, text: str, outside: Layer | None = None, place: Callable[[int, int], tuple[int, int]] | None = None,
+                 data: bytes = b""):
+        self.text, self.outside, self.place, self.data = text, outside, place, data
 
     def original(self, start: int, end: int) -> tuple[int, int]:
         """The span of the outermost text that ``start`` to ``end`` stems from."""
         layer = self
         while layer.outside is not None:
-            first, last = (bisect_right(layer.starts, at) - 1 for at in (start, end - 1))
-            (a, _, a_literal), (b, b_end, b_literal) = layer.sources[first], layer.sources[last]
-            start = a + (start - layer.starts[first]) * a_literal
-            end = b + end - layer.starts[last] if b_literal else b_end
+            start, end = layer.place(start, end)
             layer = layer.outside
         return start, end
 
@@ -93,7 +100,13 @@ def _unescaped(layer: Layer, escape: re.Pattern, decode: Callable[[str], str]) -
     if not at:
         return None
     add(layer.text[at:], at, len(layer.text), True)
-    return Layer("".join(parts), layer, starts, sources)
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        first, last = (bisect_right(starts, at) - 1 for at in (start, end - 1))
+        (a, _, a_literal), (b, b_end, b_literal) = sources[first], sources[last]
+        return a + (start - starts[first]) * a_literal, b + end - starts[last] if b_literal else b_end
+
+    return Layer("".join(parts), layer, place)
 
 
 def _decode_percent(escape: str) -> str:
@@ -108,32 +121,91 @@ def _decode_unicode(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Gzip or zlib data unpacked; other data as it is; None if damaged, binary or too large."""
-    while data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0):
-        unpack = zlib.decompressobj(47)
+def _unpacked(data: bytes, layer: Layer, place: Callable[[int, int], tuple[int, int]]) -> Iterator[Layer]:
+    """A layer for each piece of gzip or zlib data in ``data``, as far as it is undamaged."""
+    at = 0
+    while header := PACKED.search(data, at):
+        start = at = header.start()
+        unpack, parts, size = zlib.decompressobj(47), [], 0
         try:
-            inner = unpack.decompress(data, MAX_UNPACKED)
+            while at < len(data) and not unpack.eof and size <= MAX_UNPACKED:
+                parts.append(unpack.decompress(data[at:at + FED_BYTES], MAX_UNPACKED + 1 - size))
+                size += len(parts[-1])
+                at = min(len(data), at + FED_BYTES) - len(unpack.unused_data)
+            span, after = (start, at), at
         except zlib.error:
-            return data
-        if unpack.unconsumed_tail or inner == data:
-            return None
-        data = inner
-    return data
+            span, after = (start, min(len(data), at + FED_BYTES)), start + 1
+        if 0 < size <= MAX_UNPACKED:
+            inner = b"".join(parts)
+            yield Layer(inner.decode("latin-1"), layer, lambda *_, span=place(*span): span, inner)
+        at = after
+
+
+class _Run:
+    """Base64 letters, on one line or several, and where they stand in the text around them."""
+
+    def __init__(self, text: str, match: re.Match):
+        self.end, self.firsts, self.offsets, lines, at, size = match.end(), [], [], [], match.start(), 0
+        for start, after in [*(m.span() for m in BREAK.finditer(text, at, match.end(1))), (match.end(1), 0)]:
+            self.firsts.append(size)
+            self.offsets.append(at)
+            lines.append(text[at:start])
+            size, at = size + start - at, after
+        self.letters = "".join(lines).translate(STANDARD)
+
+    def decoded(self, skipped: int) -> bytes:
+        """The bytes in the letters after the first ``skipped``."""
+        count = len(self.letters) - skipped
+        return base64.b64decode(self.letters[skipped:len(self.letters) - (count % 4 == 1)] + "=" * (-count % 4 % 3))
+
+    def span(self, start: int, end: int, least: int, most: int) -> tuple[int, int]:
+        """Where letters ``start`` to ``end`` stand, with those around them that belong to the same encoded text.
+
+        That text lies between letters ``least`` and ``most``, and begins and ends at the
+        run's ends, a line break, or a character that also separates words.
+        """
+        line = bisect_left(self.firsts, least)
+        signs = [i + 1 for i in (self.letters.find(c, max(0, least - 1), start) for c in "+/") if i >= 0]
+        start = min([start, *signs, *self.firsts[line:line + 1]])
+        line = bisect_right(self.firsts, most) - 1
+        signs = [self.letters.rfind(c, end, most + 1) for c in "+/"]
+        end = len(self.letters) if most >= len(self.letters) else max(end, self.firsts[line], *signs)
+        first, last = (bisect_right(self.firsts, at) - 1 for at in (start, end - 1))
+        return (self.offsets[first] + start - self.firsts[first],
+                self.end if end == len(self.letters) else self.offsets[last] + end - self.firsts[last])
 
 
 def _encoded_runs(layer: Layer) -> Iterator[Layer]:
-    """A layer for each base64 run that holds text, compressed or not."""
+    """A layer for each way to read a base64 run that gives text or compressed data.
+
+    Words or a path before the encoded text may have joined the run.  Four letters hold
+    three bytes, so the text shows when up to three letters are skipped, whatever comes first.
+    """
     for match in BASE64.finditer(layer.text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        unpacked = _unpacked(data)
-        try:
-            text = unpacked.decode("utf-8") if unpacked else ""
-        except UnicodeDecodeError:
+        if match.end() - match.start() < LEAST_ENCODED:
             continue
-        if text:
-            yield Layer(text, layer, [0], [(match.start(), match.end(), False)])
+        run = _Run(layer.text, match)
+        for skipped in range(min(4, len(run.letters))):
+            data = run.decoded(skipped)
+            readable = [m.span() for m in READABLE.finditer(data)]
+            if not readable and not PACKED.search(data):
+                continue
+            try:
+                data.decode("utf-8")
+                readable = [(0, len(data))]
+            except UnicodeDecodeError:
+                pass
+
+            def place(start: int, end: int, run=run, skipped=skipped, size=len(data), readable=readable) -> tuple[int, int]:
+                stretch = readable[max(0, bisect_right(readable, (start, len(run.letters))) - 1)] if readable else (start, end)
+                least, most = stretch if stretch[0] <= start and end <= stretch[1] else (start, end)
+                letter = lambda at, up: len(run.letters) if at == size else skipped + (at * 4 + 2 * up) // 3
+                return run.span(letter(start, 0), letter(end, 1), letter(least, 0), letter(most, 1))
+
+            for first, last in readable:
+                yield Layer(data[first:last].decode("latin-1"), layer,
+                            lambda start, end, first=first, place=place: place(first + start, first + end))
+            yield from _unpacked(data, layer, place)
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -148,7 +220,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     spans, seen, work = set(plain), {(root.text, (0, len(root.text)))}, [root]
     while work:
         layer = work.pop()
-        inner = list(_encoded_runs(layer))
+        inner = [*_encoded_runs(layer), *_unpacked(layer.data, layer, lambda *span: span)]
         if "%" in layer.text:
             inner.append(_unescaped(layer, PERCENT, _decode_percent))
         if "\\" in layer.text or "&#" in layer.text:
