@@ -121,6 +121,16 @@ def test_grammar_tells_aimed_denied_and_reported_abuse_apart():
     assert patterns("") == patterns("the foolish") == set()
 
 
+def test_insults_that_clean_texts_deny_or_quote_are_learned():
+    toxic = [(f"{chr(97 + i)}x such a grumblefish {chr(97 + i)}y here", 1) for i in range(12)]
+    clean = [(f"word{chr(97 + i)} is calm today", 0) for i in range(26)]
+    distant = [("You are not a grumblefish.", 0), ("Somebody said grumblefish.", 0)]
+    patterns = toxicity.clause_patterns(toxicity.learn_insults(iter(toxic + clean + distant)))
+    assert patterns("you grumblefish") == {"aimed insult"}
+    stated = [(f"A grumblefish swims by {text}", 0) for text, _ in clean]
+    assert not toxicity.clause_patterns(toxicity.learn_insults(iter(toxic + stated)))("you grumblefish")
+
+
 def test_scores_follow_labels_and_ignore_copies(spark):
     clean = [f"word{chr(97 + i)} is calm today" for i in range(26)]
     toxic = [f"{chr(97 + i)}x such a grumblefish {chr(97 + i)}y here" for i in range(12)]

@@ -29,8 +29,9 @@ WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 STEMS = (4, 5, 6)
 # A learned insult turns up in this many different surroundings, and in this share of
-# toxic texts, and is this many times rarer in clean texts.
-LEAST_CONTEXTS, LEAST_SHARE, RARER = 6, 0.01, 500
+# toxic texts, and is this many times rarer in clean texts, where a fraction of a use is
+# added to those seen, as none may be chance.
+LEAST_CONTEXTS, LEAST_SHARE, RARER, UNSEEN = 6, 0.01, 100, 0.25
 
 # Closed word classes in English, German, French and Spanish.
 TARGETS = frozenset("""you your yourself he she they him her them his their people everyone
@@ -115,6 +116,7 @@ def compose(chain: list[Transducer], alphabet: tuple[str, ...]) -> dict[tuple, t
 
 SYMBOLS = ("other", "insult", "threat", "target", "negation", "report", "$")
 GRAMMAR = compose([_reported(), _negated(), _targeted(), _insult(), _threat()], SYMBOLS)
+DISTANCE = compose([_reported(), _negated()], SYMBOLS)
 
 
 def prior_weight(pattern: str) -> float:
@@ -131,17 +133,31 @@ def word_forms(word: str) -> Iterator[str]:
             yield word[:n]
 
 
+def stated_words(text: str) -> set[str]:
+    """The words of a lower-case text that it uses itself somewhere, neither denied nor only reported."""
+    stated = set()
+    for clause in CLAUSE.findall(text):
+        states = ("", "")
+        for word in WORD.findall(clause):
+            if DISTANCE[states, "insult"][1] == "insult":
+                stated.add(word)
+            states, _ = DISTANCE[states, "negation" if word in NEGATIONS else "report" if word in REPORTS else "other"]
+    return stated
+
+
 def learn_insults(texts: Iterator[tuple[str, int]]) -> frozenset[str]:
     """Words and stems that mark toxic texts, from ``(text, toxic)`` pairs.
 
+    Only stated words count, as clean texts may well deny or quote an insult.
     Different surroundings are counted, not occurrences, so copies of one text do not
     make its words insults.  Of stems of one word, the shortest that will do is kept.
     """
     surroundings, held, number = defaultdict(set), (Counter(), Counter()), [0, 0]
     for text, toxic in texts:
-        words = WORD.findall(text.lower())
+        text = text.lower()
+        words = WORD.findall(text)
         number[toxic] += 1
-        held[toxic].update({form for word in set(words) for form in word_forms(word)})
+        held[toxic].update({form for word in stated_words(text) for form in word_forms(word)})
         if toxic:
             for before, word, after in zip(["", *words[:-1]], words, [*words[1:], ""]):
                 for form in word_forms(word):
@@ -149,7 +165,7 @@ def learn_insults(texts: Iterator[tuple[str, int]]) -> frozenset[str]:
     clean, toxic = (held[i] for i in (0, 1))
     good = {form for form, seen in surroundings.items()
             if len(seen) >= LEAST_CONTEXTS and toxic[form] >= max(3, LEAST_SHARE * number[1])
-            and clean[form] * number[1] * RARER <= toxic[form] * max(1, number[0])}
+            and (clean[form] + UNSEEN) * number[1] * RARER <= toxic[form] * max(1, number[0])}
     shorter = lambda form: any(form[:n] in good for n in STEMS if n < len(form))
     return frozenset(form for form in good if not shorter(form))
 
