@@ -156,6 +156,14 @@ def test_roots_test_equality_and_branches_locate_edits():
     assert merkle.likeness(merkle.merkle_fingerprint(""), a) == 0
 
 
+def test_short_texts_and_long_lines_stay_alike_after_an_edit():
+    like = lambda a, b: merkle.likeness(merkle.merkle_fingerprint(a), merkle.merkle_fingerprint(b))
+    assert like("abc", "abx") > 0 and like("one two three", "one two other") > 0.5
+    words = [f"w{i * 7919 % 10007}" for i in range(400)]
+    assert like(" ".join(words), " ".join([*words[:5], "new", *words[5:]])) > 0.8
+    assert like(" ".join(words), " ".join(["new", *words])) > 0.8
+
+
 def test_fingerprint_column_replaces_a_clashing_one(spark):
     rows = merkle.document_fingerprints(docs(spark, None, "a", "a"), to="spans").orderBy("doc_id").collect()
     assert rows[1].spans == rows[2].spans != rows[0].spans

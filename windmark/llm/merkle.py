@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from hashlib import blake2b
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_WORDS = 6
+# A line's first words are pieces of their own, the first one in twos of its characters, so
+# short lines have several.  After them about one word in PIECE_WORDS ends a piece.
+SINGLE_WORDS, PIECE_WORDS, MOST_WORDS = 3, 6, 24
 ROOT_BYTES, BRANCH_BYTES, PIECE_BYTES = 16, 4, 2
 
 
@@ -22,6 +25,21 @@ def _digest(data: bytes, size: int) -> str:
     return blake2b(data, digest_size=size).hexdigest()
 
 
+def _cut(line: str) -> list[bytes]:
+    """A line's pieces.  Words decide by themselves where one ends, so after an edit the old cuts soon return."""
+    words = line.encode("utf-8", "surrogatepass").split()
+    if not words:
+        return []
+    first = words[0].decode("utf-8", "surrogatepass")
+    pieces = [first[i:i + 2].encode("utf-8", "surrogatepass") for i in range(0, len(first), 2)] + words[1:SINGLE_WORDS]
+    start = SINGLE_WORDS
+    for end, word in enumerate(words[start:], start + 1):
+        if crc32(word) % PIECE_WORDS == 0 or end - start == MOST_WORDS:
+            pieces.append(b" ".join(words[start:end]))
+            start = end
+    return pieces + [b" ".join(words[start:])] * (start < len(words))
+
+
 def merkle_fingerprint(text: str | None) -> str:
     """``root/section;section`` with ``branch:paragraph,paragraph`` for a section.
 
@@ -34,9 +52,7 @@ def merkle_fingerprint(text: str | None) -> str:
     for section in text.split("\n\n"):
         paragraphs = []
         for line in section.split("\n"):
-            words = line.encode("utf-8", "surrogatepass").split()
-            paragraphs.append("".join([_digest(b" ".join(words[i:i + PIECE_WORDS]), PIECE_BYTES)
-                                       for i in range(0, len(words), PIECE_WORDS)]))
+            paragraphs.append("".join([_digest(piece, PIECE_BYTES) for piece in _cut(line)]))
         branch = _digest(section.encode("utf-8", "surrogatepass"), BRANCH_BYTES)
         branches.append(branch)
         sections.append(f"{branch}:{','.join(paragraphs)}")
