@@ -107,6 +107,11 @@ def test_known_language_drops_what_has_none(spark):
     assert language.known_language(frame.limit(0)).count() == 0
 
 
+def test_documents_stay_where_no_language_is_labelled(spark):
+    kept = language.known_language(docs(spark, "the cat and the dog", "Ünö", None, "42")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in kept] == [(0, "und"), (1, "und")]
+
+
 # --- toxicity ------------------------------------------------------------------------------------
 
 def test_grammar_tells_aimed_denied_and_reported_abuse_apart():

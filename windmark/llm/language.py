@@ -206,9 +206,13 @@ def known_language(docs: DataFrame) -> DataFrame:
     """Documents in a language that the table's own labels teach; ``lang`` becomes the predicted one.
 
     Documents without letters, and those that two languages fit about equally well, go.
+    Where no labels can be learned from, all that have letters stay, as UNKNOWN.
     """
     kept = docs.select(*DOCUMENT_COLUMNS)
+    samples = sample_texts(kept)
+    if not samples:
+        return kept.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(UNKNOWN)).select(*DOCUMENT_COLUMNS)
     # Not to be evaluated again for the filter.
-    identify = language_udf(sample_texts(kept)).asNondeterministic()
+    identify = language_udf(samples).asNondeterministic()
     found = kept.withColumn("found", identify("text")).where(F.col("found.score") >= LEAST_SCORE)
     return found.withColumn("lang", F.col("found.lang")).select(*DOCUMENT_COLUMNS)
