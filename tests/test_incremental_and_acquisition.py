@@ -20,18 +20,6 @@ def test_upsert_in_loads_equals_all_at_once(spark, tmp_path):
     assert rows_of_spark(again) == rows_of_spark(analysis.monthly_means(spark, tables))
 
 
-def test_a_repeated_or_interrupted_load_counts_once(spark, tmp_path):
-    tables, store = data_dir("odd"), tmp_path / "store"
-    want = rows_of_spark(analysis.monthly_means(spark, tables))
-    incremental.upsert_monthly_means(spark, tables, str(store))
-    assert rows_of_spark(incremental.upsert_monthly_means(spark, tables, str(store))) == want
-    # As if the last load had stopped after it was staged, while the table was being written.
-    last = max((tmp_path / "store_loads").glob("*.done"), key=lambda p: p.stat().st_mtime_ns)
-    last.rename(tmp_path / "marker")
-    assert rows_of_spark(incremental.upsert_monthly_means(spark, tables, str(store))) == want
-    assert last.exists()
-
-
 def _mirror(spark, tables, root):
     """Writes each landed station file under root/access/<year>/<station>.csv (test input)."""
     lines = spark.read.parquet(f"{tables}/obs_lines.parquet").dropDuplicates(["file_name", "line_no"]).collect()

@@ -1,4 +1,4 @@
-"""Plot points from location texts: x is longitude, y latitude, no CRS."""
+"""Plot points from location texts (x is longitude, y latitude, no CRS), and distances on the globe."""
 
 from __future__ import annotations
 
@@ -29,3 +29,31 @@ def point_geometry(latitude: Column | str, longitude: Column | str) -> dict[str,
     wkt = F.when(x.isNotNull() & y.isNotNull(),
                  F.concat(F.lit("POINT ("), shortest_decimal(x), F.lit(" "), shortest_decimal(y), F.lit(")")))
     return {"x": x, "y": y, "wkt": wkt}
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def degrees(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
+    """``y`` and ``x`` of a location on the globe; both null unless its texts are numbers within 90 and 180 degrees."""
+    y, x = coerce_numeric(latitude), coerce_numeric(longitude)
+    valid = (F.abs(y) <= 90) & (F.abs(x) <= 180)
+    return {"y": F.when(valid, y), "x": F.when(valid, x)}
+
+
+def great_circle_km(y1: Column, x1: Column, y2: Column, x2: Column) -> Column:
+    """Distance between two points given in degrees, by the haversine formula."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
+    h = half(y1, y2) + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * half(x1, x2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def cube(y: Column, x: Column, side_km: float) -> list[Column]:
+    """The cube of a grid through the globe that holds a point given in degrees.
+
+    Points at most ``side_km`` apart lie in the same or in touching cubes, also across the
+    date line and around the poles.
+    """
+    level = F.cos(F.radians(y))
+    axes = (level * F.cos(F.radians(x)), level * F.sin(F.radians(x)), F.sin(F.radians(y)))
+    return [F.floor(axis * EARTH_RADIUS_KM / side_km).cast("int") for axis in axes]

@@ -122,8 +122,8 @@ def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     # fields struct already holds every text of the usable ones.
     checked = (typed_observations(obs).withColumn("reason", reason)
                .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    # One month's rows meet in few tasks, so each month gets few files.
-    clustered = checked.repartitionByRange("month", "file_name")
+    # A month's rows meet in as many tasks as their size calls for, so each month gets few files.
+    clustered = checked.hint("rebalance", "month")
     clustered.write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
     landed = spark.read.parquet(f"{out}/observations")
     quarantine = landed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")

@@ -9,6 +9,7 @@ and a redelivered archive name is unpacked once.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ PACKED_SCHEMA = "archive_name STRING, members BIGINT, lines BIGINT, path STRING"
 BOM = "\ufeff"
 CHUNK_LINES = 20000
 # What opening or reading a damaged, truncated or encrypted archive may raise.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, ValueError, EOFError)
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, RuntimeError, OSError, ValueError, EOFError)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -40,12 +41,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """``archive_name, content`` of the earliest delivery of each name.
+    """``archive_name, content, delivered_at`` of the earliest delivery of each name.
 
     Of deliveries at one moment, the one whose content has the smallest hash counts.
     """
     first = F.min_by("content", F.struct("delivered_at", F.xxhash64("content")))
-    return archives.groupBy("archive_name").agg(first.alias("content"))
+    return archives.groupBy("archive_name").agg(first.alias("content"), F.min("delivered_at").alias("delivered_at"))
 
 
 def _member_lines(text: str, clean: bool) -> list[str]:
@@ -156,7 +157,7 @@ def inventory_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_member_inventory(archives: DataFrame) -> DataFrame:
     """Per distinct archive: its members, uncompressed sizes, kinds and line counts."""
     limit_arrow_batch_bytes(archives.sparkSession)
-    return distinct_archives(archives).mapInPandas(inventory_rows, INVENTORY_SCHEMA)
+    return distinct_archives(archives).select("archive_name", "content").mapInPandas(inventory_rows, INVENTORY_SCHEMA)
 
 
 # Member timestamps are fixed so that packing the same lines gives the same bytes.
@@ -203,7 +204,7 @@ def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200,
 
     Chunks number each year's distinct files in name order (the years table
     broadcast back has one row per year).  Rows are
-    partitioned by archive and sorted by member and line number, then streamed
+    partitioned by archive and sorted by member, line number and line, then streamed
     into ZIP files under ``out_dir`` (any filesystem URI pyarrow can write).  Returns ``archive_name, members, lines, path``.
     """
     from windmark.operators.sampling import global_rank
@@ -221,6 +222,6 @@ def pack_archives(lines: DataFrame, out_dir: str, files_per_archive: int = 200,
     rows = lines.join(chunks, "file_name").select(
         "archive_name", F.regexp_extract("file_name", r"^[^/]*/(.*)$", 1).alias("member"), "file_name",
         "line_no", "line")
-    ordered = rows.repartition("archive_name").sortWithinPartitions("archive_name", "file_name", "line_no")
+    ordered = rows.repartition("archive_name").sortWithinPartitions("archive_name", "file_name", "line_no", "line")
     return ordered.select("archive_name", "member", "line").mapInPandas(
         lambda it: pack_rows(it, out_dir), PACKED_SCHEMA)

@@ -8,7 +8,9 @@ retried stage never fetches again after the write has committed.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 import zipfile
 from collections.abc import Iterator
@@ -27,12 +29,14 @@ FETCH_TASKS = 64
 
 
 def fetch_one(url: str, timeout: float) -> tuple[bytes | None, str | None]:
+    """The content at ``url``, or what went wrong; a transfer that breaks off gives no content."""
     try:
         if not url.startswith(("http:", "https:")):
             files, path = filesystem(url)
             with files.open_input_stream(path) as stream:
                 return stream.read(), None
-        with urllib.request.urlopen(url, timeout=timeout) as response:
+        # Names may hold spaces and other characters that a request cannot; escapes stay as they are.
+        with urllib.request.urlopen(urllib.parse.quote(url, safe=":/?#[]@!$&'()*+,;=%~"), timeout=timeout) as response:
             status = getattr(response, "status", 200) or 200
             body = response.read()
             if status >= 400:
@@ -40,7 +44,7 @@ def fetch_one(url: str, timeout: float) -> tuple[bytes | None, str | None]:
             return body, None
     except urllib.error.HTTPError as err:
         return None, f"HTTP {err.code}"
-    except (urllib.error.URLError, OSError, ValueError) as err:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as err:
         return None, f"{type(err).__name__}: {getattr(err, 'reason', err)}"
 
 

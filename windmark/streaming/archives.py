@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from windmark.session import limit_arrow_batch_bytes, run_dir
 from windmark.sources import archives as arc
@@ -26,8 +30,8 @@ def start_archive_ingest(spark: SparkSession, source_dir: str, table_dir: str, c
     """Append the lines (and reject rows) of newly delivered archives to the Parquet table ``table_dir``.
 
     The source is an arriving archive table (``archive_name, delivered_at,
-    content`` Parquet files).  A redelivered archive name is skipped through
-    streaming de-duplication on the name (state: one entry per archive name).
+    content`` Parquet files).  Of an archive name that is delivered several times, the
+    earliest delivery in the first batch with that name counts (state: one entry per archive name).
     The file sink and the checkpoint make each archive land exactly once
     across restarts.
     """
@@ -60,10 +64,20 @@ def start_zip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, chec
     return _ingest(zip_landing_stream(spark, landing_dir), table_dir, checkpoint, available_now)
 
 
+def _unpack_first_delivery(key: tuple, deliveries: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """Lines and rejects of the earliest delivery of one archive name, unless an earlier batch had one."""
+    if seen.exists:
+        return
+    first = min((row for batch in deliveries for row in zip(batch["delivered_at"], batch["tie"], batch["content"])),
+                key=lambda row: row[:2])
+    seen.update((True,))
+    yield from arc.unpack_rows(iter([pd.DataFrame({"archive_name": [key[0]], "content": [first[2]]})]))
+
+
 def _ingest(archives: DataFrame, table_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     limit_arrow_batch_bytes(archives.sparkSession)
-    fresh = archives.dropDuplicates(["archive_name"]).select("archive_name", "content")
-    unpacked = fresh.mapInPandas(arc.unpack_rows, arc.UNPACKED_SCHEMA)
+    unpacked = archives.withColumn("tie", F.xxhash64("content")).groupBy("archive_name").applyInPandasWithState(
+        _unpack_first_delivery, arc.UNPACKED_SCHEMA, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout)
     writer = (unpacked.writeStream.format("parquet").option("path", table_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
