@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import os
+import time
 import urllib.parse
 from math import isclose, log2
 
@@ -211,3 +212,39 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert sorted(ids.tolist()) == sorted(i for p in pieces for i in np.frombuffer(bytes(p.ids), "<u4").tolist())
     assert packing.packed_sequences(frame.limit(0), packing.tokenizer_path()).count() == 0
     assert os.path.exists(packing.tokenizer_path())
+
+
+@pytest.mark.parametrize("before, after", [
+    ("%" + "25" * 300_000, "70assword=made-up-value"),
+    ("\\u005c" + "u005c" * 50_000, "u0070assword=made-up-value"),
+    ("&#38;" + "#38;" * 50_000, "#112;assword=made-up-value"),
+])
+def test_escapes_nested_very_deeply(before, after):
+    start = time.monotonic()
+    plain, spans = secrets.find_secrets(before + after)
+    assert (0, len(before + after), "assign") in spans and not any(kind == "assign" for *_, kind in plain)
+    assert time.monotonic() - start < 60
+
+
+def test_a_secret_behind_very_large_packed_data():
+    # A made-up credential that comes after 70 MB of zeros.
+    packed = base64.b64encode(gzip.compress(bytes(70 << 20) + b" password=made-up-value ")).decode()
+    assert secrets.find_secrets(f"see {packed} end") == ([], [(4, 4 + len(packed), "assign")])
+
+
+def test_full_pieces_are_sequences_of_their_own(spark):
+    lengths = [2048, 2048, 5, 2047, 1, 1000, 1048, 2048]
+    pieces = spark.createDataFrame([(1, i * 2048, length, "old") for i, length in enumerate(lengths)] + [(1, 0, 2048, "old")],
+                                   "doc_id long, start long, length long, offset string")
+    packed = packing.pack_pieces(pieces).collect()
+    by_sequence = {}
+    for r in packed:
+        by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    # Four full pieces, and the other five fill two sequences and a little more.
+    assert len(packed) == len(lengths) + 1 and len(by_sequence) == 7
+    for parts in by_sequence.values():
+        at = 0
+        for offset, length in sorted(parts):
+            assert offset == at
+            at += length
+        assert at <= 2048

@@ -24,8 +24,12 @@ END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 2048
 SEED = 5
-# Encodings of words seen lately are kept, up to this many.
-CACHED_WORDS = 800_000
+# Encodings of words seen lately are kept, in about this much memory of each Python worker.
+CACHED_BYTES = 160 << 20
+# The same where the workers have other stages of a pipeline behind them, whose memory they still hold.
+SHARED_CACHED_BYTES = 48 << 20
+# What a word and its ids take besides their own bytes, as entries of a dictionary.
+ENTRY_BYTES = 170
 # Words in Latin script, and the runs into which the vocabulary splits them.
 PLAIN_WORD = r"[!-~À-ÖØ-öø-ÿ]+"
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
@@ -37,7 +41,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 @cache
-def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
+def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[list[bytes]]], None]:
     """A function that encodes texts given as lists of words: ``encode(texts) -> list of id bytes``.
 
     The vocabulary splits at white space before anything else, so a text's ids are
@@ -65,7 +69,10 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
     ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     plain, find_runs = re.compile(PLAIN_WORD).fullmatch, re.compile(RUNS).findall
+    # Words not seen since ``known`` was last full leave with ``older``, so that rare ones do not fill the memory.
     known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
+    held = 0
 
     def learn(words: list[bytes]) -> None:
         texts, simple, lowered = b"\n".join(words).decode("utf-8", "replace").split("\n"), [], []
@@ -88,22 +95,28 @@ def word_encoder(path: str) -> Callable[[list[list[bytes]]], None]:
             known.update((word, raw[start:end]) for word, start, end in zip(simple, [0, *ends], ends))
 
     def encode(texts: list[list[bytes]]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = set().union(*texts).difference(known)
+        nonlocal known, older, held
+        if held > cached_bytes // 2:
+            known, older, held = {}, known, 0
+        missing = set().union(*texts).difference(known)
+        again = missing.intersection(older)
+        known.update((word, older[word]) for word in again)
+        new = missing - again
         if new:
             learn(list(new))
+        held += sum(len(word) + len(known[word]) + ENTRY_BYTES for word in missing)
         return [b"".join(map(known.__getitem__, words)) for words in texts]
 
     return encode
 
 
 def token_pieces(docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                 end_token: int = END_TOKEN) -> DataFrame:
+                 end_token: int = END_TOKEN, cached_bytes: int = CACHED_BYTES) -> DataFrame:
     """``doc_id, start, length, doc_tokens, ids``: each document's tokens, cut at every full sequence.
 
     ``docs`` has ``doc_id, text``.  A document's ids end with ``end_token``, so null and
     empty texts have that one.  ``ids`` holds little-endian unsigned 32-bit numbers.
+    With less in ``cached_bytes``, workers need less memory and encode rare words more often.
     """
 
     def cut(batches: Iterator) -> Iterator:
@@ -111,7 +124,7 @@ def token_pieces(docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOK
 
         import pyarrow as pa
 
-        encode, last, width = word_encoder(path), struct.pack("<I", end_token), 4 * sequence_tokens
+        encode, last, width = word_encoder(path, cached_bytes), struct.pack("<I", end_token), 4 * sequence_tokens
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("text")
             at = 0
@@ -162,13 +175,14 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group
                 seed: int = SEED) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces (``doc_id, start, length`` and any other columns).
 
-    Within a sequence, offsets run on without gaps from 0.  Repeated pieces are packed
-    each time.  Columns of the two names are replaced.  No pieces give no rows.
+    Within a sequence, offsets run on without gaps from 0.  Full pieces are sequences of
+    their own, with numbers below 0, and take no part in the packing.  Repeated pieces are packed each time.  Columns of the two names are replaced.  No pieces give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    documents = pieces.where("start = 0").count()
-    groups = max(1, -(-documents // group_documents))
-    grouped = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
+    # Numbers of repeated pieces differ, so that those too spread over all groups.
+    pieces = pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id())
+    full, partial = pieces.where(F.col("length") >= sequence_tokens), pieces.where(F.col("length") < sequence_tokens)
+    groups = max(1, -(-partial.count() // group_documents))
+    grouped = partial.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_piece"), F.lit(groups))).drop("_piece")
 
     def pack(pdf):
         pdf = pdf.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
@@ -176,7 +190,8 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group
         return pdf.assign(sequence_id=[int(pdf["sequence_id"].iloc[0]) << 32 | b for b in bins], offset=offsets)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in grouped.schema) + ", offset long"
-    return grouped.groupBy("sequence_id").applyInPandas(pack, schema)
+    packed = grouped.groupBy("sequence_id").applyInPandas(pack, schema)
+    return packed.unionByName(full.withColumns({"sequence_id": -1 - F.col("_piece"), "offset": F.lit(0).cast("long")}).drop("_piece"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +203,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, path: str) -> DataFrame:
     """``sequence_id, doc_ids, ids``: the packed sequences themselves, pieces joined in order."""
-    placed = pack_pieces(durable(token_pieces(docs, path)))
+    placed = pack_pieces(durable(token_pieces(docs, path, cached_bytes=SHARED_CACHED_BYTES)))
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
     joined = F.aggregate("p", F.lit(b""), lambda all_ids, piece: F.concat(all_ids, piece["ids"]))
     return parts.select("sequence_id", F.col("p.doc_id").alias("doc_ids"), joined.alias("ids"))

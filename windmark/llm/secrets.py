@@ -13,8 +13,10 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ NAMES = ("passw", "secret", "token", "api_key", "apikey")
 
 PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
+# An escape at the end of a text: its code in hexadecimal, or decimal in the last group.
+LAST_ESCAPE = re.compile(r"(?:%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});)\Z")
+LONGEST_ESCAPE, ESCAPE_ENDS = 10, frozenset("0123456789abcdefABCDEF;")
 # The shortest secret, an assignment of eight characters, takes 14 bytes, and 19 characters in base64.
 LEAST_ENCODED = 19
 READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{14,}")
@@ -42,9 +47,11 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])((?:[A-Za-z0-9+/_-]{19,}|[A-Za-z0-9+/_
 STANDARD = str.maketrans("-_", "+/")
 # How gzip and zlib data begin.
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-# Compressed data may unpack to this much; a larger layer is left closed, as it could fill the memory.
-MAX_UNPACKED = 64 << 20
-FED_BYTES = 16 << 10
+# What unpacks to more than this becomes several layers, each of which repeats the end of the one before.
+LAYER_BYTES, OVERLAP_BYTES = 64 << 20, 1 << 20
+FED_BYTES, PART_BYTES = 16 << 10, 1 << 20
+# Escapes nested deeper than this are undone all at once.
+SINGLE_STEPS = 2
 
 Span = tuple[int, int, str]
 
@@ -65,12 +72,13 @@ class Layer:
     """A text and, for layers that were unwrapped, where its characters came from.
 
     ``place`` turns a span of this text into one of the layer outside.  Unpacked layers
-    keep their bytes in ``data``, as more compressed data may be among them.
+    keep their bytes in ``data``, as more compressed data may be among them.  ``steps``
+    counts how many times in a row escapes have been undone.
     """
 
     def __init__(self, text: str, outside: Layer | None = None, place: Callable[[int, int], tuple[int, int]] | None = None,
-                 data: bytes = b""):
-        self.text, self.outside, self.place, self.data = text, outside, place, data
+                 data: bytes = b"", steps: int = 0):
+        self.text, self.outside, self.place, self.data, self.steps = text, outside, place, data, steps
 
     def original(self, start: int, end: int) -> tuple[int, int]:
         """The span of the outermost text that ``start`` to ``end`` stems from."""
@@ -106,7 +114,31 @@ def _unescaped(layer: Layer, escape: re.Pattern, decode: Callable[[str], str]) -
         (a, _, a_literal), (b, b_end, b_literal) = sources[first], sources[last]
         return a + (start - starts[first]) * a_literal, b + end - starts[last] if b_literal else b_end
 
-    return Layer("".join(parts), layer, place)
+    return Layer("".join(parts), layer, place, steps=layer.steps + 1)
+
+
+def _settled(layer: Layer) -> Layer:
+    """The layer with escapes decoded until none is left, in one pass.
+
+    A character that comes out of an escape may complete another one with those before it.
+    Characters beyond ASCII, which no secret holds, come out as replacement characters.
+    """
+    text, starts, ends = [], array("q"), array("q")
+    for at, character in enumerate(layer.text):
+        start = at
+        while True:
+            text.append(character)
+            starts.append(start)
+            ends.append(at + 1)
+            tail = "".join(text[-LONGEST_ESCAPE:]) if character in ESCAPE_ENDS else ""
+            match = LAST_ESCAPE.search(tail)
+            if not match:
+                break
+            size, start = len(match[0]), starts[-len(match[0])]
+            code = int(next(filter(None, match.groups()[:-1]), "0"), 16) if match[0][-1] != ";" or "x" in match[0] else int(match.groups()[-1])
+            character = chr(code) if code < 0x80 else "\ufffd"
+            del text[-size:], starts[-size:], ends[-size:]
+    return Layer("".join(text), layer, lambda start, end: (starts[start], ends[end - 1]))
 
 
 def _decode_percent(escape: str) -> str:
@@ -121,24 +153,54 @@ def _decode_unicode(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
+def _inflated(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """Parts of what the compressed data from ``at`` on holds, each with the place up to which was read.
+
+    Ends with the compressed data, or where ``data`` breaks off.  Damage raises an error.
+    """
+    unpack, waiting = zlib.decompressobj(47), b""
+    while not unpack.eof:
+        fed = waiting or data[at:at + FED_BYTES]
+        at += 0 if waiting else len(fed)
+        part, waiting = unpack.decompress(fed, PART_BYTES), unpack.unconsumed_tail
+        if not fed and not part:
+            return
+        yield part, at - len(waiting) - len(unpack.unused_data)
+
+
+def _joined(parts: Iterator[tuple[bytes, int]]) -> Iterator[bytes]:
+    """The parts in pieces of at least LAYER_BYTES, but for the last, that overlap."""
+    held, size, fresh = [], 0, False
+    try:
+        for part, _ in parts:
+            held.append(part)
+            size, fresh = size + len(part), True
+            if size >= LAYER_BYTES:
+                piece = b"".join(held)
+                yield piece
+                held, size, fresh = [piece[-OVERLAP_BYTES:]], OVERLAP_BYTES, False
+    except zlib.error:
+        pass
+    if fresh:
+        yield b"".join(held)
+
+
 def _unpacked(data: bytes, layer: Layer, place: Callable[[int, int], tuple[int, int]]) -> Iterator[Layer]:
-    """A layer for each piece of gzip or zlib data in ``data``, as far as it is undamaged."""
+    """Layers for each piece of gzip or zlib data in ``data``, as far as it is undamaged."""
     at = 0
     while header := PACKED.search(data, at):
-        start = at = header.start()
-        unpack, parts, size = zlib.decompressobj(47), [], 0
+        start = end = header.start()
+        at = start + 1
         try:
-            while at < len(data) and not unpack.eof and size <= MAX_UNPACKED:
-                parts.append(unpack.decompress(data[at:at + FED_BYTES], MAX_UNPACKED + 1 - size))
-                size += len(parts[-1])
-                at = min(len(data), at + FED_BYTES) - len(unpack.unused_data)
-            span, after = (start, at), at
+            # Where it ends must be known first, as everything in it is reported at the whole of it.
+            for _, end in _inflated(data, start):
+                pass
+            at = max(at, end)
         except zlib.error:
-            span, after = (start, min(len(data), at + FED_BYTES)), start + 1
-        if 0 < size <= MAX_UNPACKED:
-            inner = b"".join(parts)
-            yield Layer(inner.decode("latin-1"), layer, lambda *_, span=place(*span): span, inner)
-        at = after
+            pass
+        if end > start:
+            for inner in _joined(_inflated(data, start)):
+                yield Layer(inner.decode("latin-1"), layer, lambda *_, span=(start, end): place(*span), inner)
 
 
 class _Run:
@@ -208,6 +270,18 @@ def _encoded_runs(layer: Layer) -> Iterator[Layer]:
             yield from _unpacked(data, layer, place)
 
 
+def _inner(layer: Layer) -> Iterator[Layer]:
+    """The layers directly inside ``layer``, one at a time, so that few are held at once."""
+    yield from _encoded_runs(layer)
+    yield from _unpacked(layer.data, layer, lambda *span: span)
+    for signs, escape, decode in (("%",), PERCENT, _decode_percent), (("\\", "&#"), UNICODE, _decode_unicode):
+        if any(sign in layer.text for sign in signs) and escape.search(layer.text):
+            if layer.steps == SINGLE_STEPS:
+                yield _settled(layer)
+                return
+            yield _unescaped(layer, escape, decode)
+
+
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Secrets written out in ``text``, and all including those in encoded layers.
 
@@ -217,21 +291,17 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     root = Layer(text or "")
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     plain = sorted(scan(root.text), key=order)
-    spans, seen, work = set(plain), {(root.text, (0, len(root.text)))}, [root]
+    # The same content may stand at several places; at one place it is opened once.
+    known = lambda layer: (blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), layer.original(0, len(layer.text)))
+    spans, seen, work = set(plain), set(), [_inner(root)]
     while work:
-        layer = work.pop()
-        inner = [*_encoded_runs(layer), *_unpacked(layer.data, layer, lambda *span: span)]
-        if "%" in layer.text:
-            inner.append(_unescaped(layer, PERCENT, _decode_percent))
-        if "\\" in layer.text or "&#" in layer.text:
-            inner.append(_unescaped(layer, UNICODE, _decode_unicode))
-        for new in inner:
-            # The same content may stand at several places; at one place it is opened once.
-            known = new and (new.text, new.original(0, len(new.text)))
-            if known and new.text and known not in seen:
-                seen.add(known)
-                work.append(new)
-                spans.update((*new.original(start, end), kind) for start, end, kind in scan(new.text))
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+        elif new.text and new.text != root.text and (key := known(new)) not in seen:
+            seen.add(key)
+            spans.update((*new.original(start, end), kind) for start, end, kind in scan(new.text))
+            work.append(_inner(new))
     return plain, sorted(spans, key=order)
 
 
