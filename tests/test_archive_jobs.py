@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of_spark
 from windmark.plans import analysis, archives as jobs
+from windmark.sources.archives import pack_archives
 
 
 def _python_scan(scale):
@@ -114,3 +115,14 @@ def test_daily_analysis_equals_heatmap_of_archive_means(spark, tmp_path):
     got = jobs.daily_analysis(spark, tables, str(tmp_path / "run"))
     want = heatmap_from_monthly(jobs.archive_monthly_means(spark, tables))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_packing_does_not_depend_on_row_order(spark, tmp_path):
+    # Some files hold several lines under one number.
+    lines = spark.read.parquet(f"{data_dir('odd')}/obs_lines.parquet")
+    packed = []
+    for seed in (1, 2):
+        out = tmp_path / str(seed)
+        pack_archives(lines.orderBy(F.rand(seed)), str(out / "zips"), 5, str(out / "work")).collect()
+        packed.append({path.name: path.read_bytes() for path in (out / "zips").glob("*.zip")})
+    assert packed[0] == packed[1] and len(packed[0]) > 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import http.client
 import os
 import zipfile
 
@@ -65,3 +66,36 @@ def test_fetch_records_http_errors_without_network(spark, tmp_path):
     from windmark.sources.fetch import fetch_files
     rows = fetch_files(urls, timeout=2).collect()
     assert len(rows) == 2 and all(r.error and r.content is None for r in rows)
+
+
+class _Response:
+    """Stands in for an answer of a web server."""
+
+    status = 200
+
+    def __init__(self, body):
+        self.body = body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        return False
+
+    def read(self):
+        if isinstance(self.body, Exception):
+            raise self.body
+        return self.body
+
+
+def test_names_with_spaces_and_broken_transfers(monkeypatch):
+    from windmark.sources.fetch import fetch_one
+
+    asked = []
+    answer = lambda body: lambda url, timeout: asked.append(url) or _Response(body)
+    monkeypatch.setattr("urllib.request.urlopen", answer(b"data"))
+    assert fetch_one("https://host.invalid/access/2024/my file%20é.csv", 1) == (b"data", None)
+    assert asked == ["https://host.invalid/access/2024/my%20file%20%C3%A9.csv"]
+    monkeypatch.setattr("urllib.request.urlopen", answer(http.client.IncompleteRead(b"da", 2)))
+    content, error = fetch_one("https://host.invalid/a.csv", 1)
+    assert content is None and error.startswith("IncompleteRead")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import zipfile
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of_spark
 from windmark.plans import analysis, archives as archive_jobs, listings as listing_jobs
+from windmark.sources import archives as archive_sources
 from windmark.streaming import archives as sa
 from windmark.streaming import observations as so
 from windmark.streaming.common import read_published, run_available
@@ -127,3 +131,22 @@ def test_csv_files_landing_in_a_folder(spark, tmp_path):
             path.write_text("".join(line + "\n" for line in files[name]), encoding="utf-8")
         run_available(lambda: so.start_csv_monthly_means(spark, str(landing), f"{out}/t", f"{out}/ck"))
     assert rows_of_spark(read_published(spark, f"{out}/t")) == rows_of_spark(analysis.monthly_means(spark, tables))
+
+
+def test_the_earliest_delivery_of_a_name_counts(spark, tmp_path):
+    # Archives made up for the test: every name comes several times, with other content each time.
+    def delivery(name, day, text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w") as archive:
+            archive.writestr("a.csv", f'"{text}"\n')
+        return name, dt.datetime(2024, 1, day), out.getvalue()
+
+    schema, src, out = "archive_name string, delivered_at timestamp, content binary", str(tmp_path / "src"), str(tmp_path / "out")
+    first = [delivery(f"{i}.zip", day, f"{i} on {day}") for i in range(12) for day in (3, 1, 2)]
+    second = [delivery(f"{i}.zip", 4, f"{i} late") for i in range(0, 15, 2)]
+    for batch in (first, second):
+        spark.createDataFrame(batch, schema).repartition(3).write.mode("append").parquet(src)
+        run_available(lambda: sa.start_archive_ingest(spark, src, f"{out}/lines", f"{out}/ck"))
+    got = spark.read.parquet(f"{out}/lines").where("reason IS NULL").drop("reason")
+    want = archive_sources.scan_archives(spark.createDataFrame(first + second, schema))
+    assert rows_of_spark(got) == rows_of_spark(want) and got.count() == 14
