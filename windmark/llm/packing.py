@@ -25,7 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 2048
 SEED = 5
 # Encodings of words seen lately are kept, in about this much memory of each Python worker.
-CACHED_BYTES = 160 << 20
+CACHED_BYTES = 384 << 20
 # The same where the workers have other stages of a pipeline behind them, whose memory they still hold.
 SHARED_CACHED_BYTES = 48 << 20
 # What a word and its ids take besides their own bytes, as entries of a dictionary.
