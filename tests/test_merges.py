@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, rows_of_spark
 from windmark.layout import LAYOUT, POSITION
 from windmark.plans import analysis, deliveries, incremental
+from windmark.sources import month_table
 
 
 def _fields(line):
@@ -99,7 +100,6 @@ def test_later_deliveries_revise_only_their_months(spark, tmp_path):
     first = [("one.zip", day(2), _zip([("a.csv", [_row("a", "2024-02-05T00:00:00", "5", "FM-15 ")])]))]
     _land(spark, folder, lines, first)
     deliveries.merge_deliveries(spark, folder, str(table))
-    january = sorted(p.name for p in (table / "month=2024-01").iterdir())
     # One archive comes again with other content, and a new one is older than what is stored.
     later = first + [("one.zip", day(9), _zip([("a.csv", [_row("a", "2024-02-05T00:00:00", "99")])])),
                      ("two.zip", day(1), _zip([("a.csv", [_row("a", "2024-02-05T00:00:00", "6"), _row("b", "2024-02-05T00:00:00", "7")])]))]
@@ -107,7 +107,7 @@ def test_later_deliveries_revise_only_their_months(spark, tmp_path):
     got = {(r.station, r.observed_at.month): (r.wind_speed, r.archive_name, r.versions) for r in
            deliveries.merge_deliveries(spark, folder, str(table)).collect()}
     assert got == {("a", 1): ("3", None, 1), ("a", 2): ("5", "one.zip", 3), ("b", 2): ("7", "two.zip", 1)}
-    assert sorted(p.name for p in (table / "month=2024-01").iterdir()) == january
+    assert [p.name for p in (table / "load=1").glob("month=*")] == ["month=2024-02"]
 
 
 def test_new_and_changed_files_count_once(spark, tmp_path):
@@ -127,11 +127,13 @@ def test_new_and_changed_files_count_once(spark, tmp_path):
         assert rows_of_spark(got) == rows_of_spark(analysis.monthly_means(spark, folder))
 
 
-def test_an_interrupted_load_is_finished_by_the_next(spark, tmp_path):
+def test_an_interrupted_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     tables, table = data_dir("odd"), tmp_path / "means"
-    want = rows_of_spark(incremental.upsert_monthly_means(spark, tables, str(table)))
-    # As if the last load had stopped after it was staged, while the table was being written.
-    done = tmp_path / "means_loads" / "1.done"
-    done.rename(tmp_path / "marker")
-    assert rows_of_spark(incremental.upsert_monthly_means(spark, tables, str(table))) == want
-    assert done.exists()
+    with monkeypatch.context() as patch:
+        # As if the second load had stopped with its months and ledger written.
+        patch.setattr(month_table, "_loads", lambda *_: [])
+        with pytest.raises(OSError):
+            incremental.upsert_monthly_means(spark, tables, str(table))
+    assert list(table.glob("_staged-*"))
+    got = incremental.upsert_monthly_means(spark, tables, str(table))
+    assert rows_of_spark(got) == rows_of_spark(analysis.monthly_means(spark, tables))

@@ -13,7 +13,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from windmark.plans import acquisition, analysis, archives, climate, incremental, listings, parsing, quality, saved_results
+from windmark.plans import acquisition, analysis, archives, climate, deliveries, incremental, listings, pages, parsing, quality, saved_results
+from windmark.plans import stations, surroundings, wind_quantiles
 from windmark.streaming import archives as stream_archives
 from windmark.streaming import observations as stream_observations
 
@@ -77,6 +78,13 @@ JOBS = {
     "unparsable_results": saved_results.unparsable_results,
     "saved_series_heatmap": saved_results.saved_series_heatmap,
     "upsert_monthly_means": incremental.upsert_monthly_means,
+    "merge_deliveries": deliveries.merge_deliveries,
+    "nearest_location_check": surroundings.nearest_location_check,
+    "heatmap_surface": surroundings.heatmap_surface,
+    "location_series_pages": pages.location_series_pages,
+    "daylight_means": stations.daylight_means,
+    "station_breakpoints": stations.station_breakpoints,
+    "incremental_wind_quantiles": wind_quantiles.incremental_wind_quantiles,
     "stream_monthly_means": stream_observations.stream_monthly_means,
     "stream_heatmap_layer": stream_observations.stream_heatmap_layer,
     "stream_location_series": stream_observations.stream_location_series,

@@ -15,6 +15,7 @@ from windmark.operators.quality import rejection_reason, split_rejected, with_re
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import lines_of
 from windmark.session import run_dir
+from windmark.sources.month_table import gathered_by_month
 from windmark.sources.observations import drop_header_rows, observations, parse_observations, scan_observations
 
 _SHOWN = ("STATION", "DATE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME", "REPORT_TYPE", DRY_BULB, WIND_SPEED)
@@ -122,9 +123,7 @@ def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     # fields struct already holds every text of the usable ones.
     checked = (typed_observations(obs).withColumn("reason", reason)
                .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    # A month's rows meet in as many tasks as their size calls for, so each month gets few files.
-    clustered = checked.hint("rebalance", "month")
-    clustered.write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
+    gathered_by_month(checked, "file_name").write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
     landed = spark.read.parquet(f"{out}/observations")
     quarantine = landed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -1,10 +1,10 @@
 """Tables partitioned by month that later loads merge into.
 
-A load reads and rewrites only the months that it touches, so its cost follows the
-load and not the table.  ``<table>_loads`` keeps, for every load, the months it writes and its
-ledger: the sources (files, archives) that it took in and a digest of what they held.
-The months are complete there before the table is touched, so a load that stopped half
-way is finished by the next one and counts once.  One load may run at a time.
+A load writes the months that it touches anew, under ``<table>/load=<number>``, and the
+newest load that has a month holds all of it.  So the cost of a load follows what arrived and not the table, and
+nothing is overwritten.  With the months a load keeps its ledger: the sources (files, archives) that it
+took in and a digest of what they held.  Both appear at once when the finished folder gets its
+name, so a load that stops half way leaves no trace.  One load may run at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEDGER_SCHEMA = "source STRING, digest STRING, load INT"
+LEDGER_SCHEMA = "source STRING, digest STRING, number INT"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -23,35 +23,33 @@ def _file_system(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
 
-def _loads(spark: SparkSession, table_dir: str) -> set[str]:
-    fs, to_path = _file_system(spark, table_dir)
-    fs.mkdirs(to_path(f"{table_dir}_loads"))
-    return {status.getPath().getName() for status in fs.listStatus(to_path(f"{table_dir}_loads"))}
+def _folders(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values in the names of the folders ``<key>=<value>`` in ``path``."""
+    fs, to_path = _file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(to_path(path))] if fs.exists(to_path(path)) else []
+    return [name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")]
 
 
-def merged_sources(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``source, digest`` of everything merged so far, each source as last taken in.
+def _loads(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(map(int, _folders(spark, table_dir, "load")))
 
-    Finishes loads that stopped after they were staged.
-    """
-    names = _loads(spark, table_dir)
-    loads = sorted(int(name) for name in names if name.isdigit())
-    for number in loads:
-        if f"{number}.done" not in names:
-            _publish(spark, table_dir, number)
-    if not loads:
+
+def merged_sources(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``source, digest`` of everything merged so far, each source as last taken in."""
+    ledgers = [f"{table_dir}/load={number}/_ledger" for number in _loads(spark, table_dir)]
+    if not ledgers:
         return spark.createDataFrame([], "source STRING, digest STRING")
-    entries = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{table_dir}_loads/{number}/ledger" for number in loads])
-    return entries.groupBy("source").agg(F.max_by("digest", "load").alias("digest"))
+    return (spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers)
+            .groupBy("source").agg(F.max_by("digest", "number").alias("digest")))
 
 
 def read_months(spark: SparkSession, table_dir: str, schema: str, months: list[str] | None = None) -> DataFrame:
     """The table's rows, or those of ``months``; none before the first load.  ``schema`` ends with ``month STRING``."""
-    fs, to_path = _file_system(spark, table_dir)
-    if not fs.exists(to_path(table_dir)):
+    newest = {month: number for number in _loads(spark, table_dir) for month in _folders(spark, f"{table_dir}/load={number}", "month")}
+    paths = [f"{table_dir}/load={number}/month={month}" for month, number in newest.items() if months is None or month in months]
+    if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(table_dir)
-    return rows if months is None else rows.where(F.col("month").isin(months))
+    return spark.read.schema(f"{schema}, load INT").option("basePath", table_dir).parquet(*paths).drop("load")
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -59,25 +57,26 @@ def months_of(rows: DataFrame) -> list[str]:
     return [row.month for row in rows.select("month").distinct().collect()]
 
 
-def write_load(spark: SparkSession, table_dir: str, rows: DataFrame, sources: DataFrame) -> None:
-    """Replace the months in ``rows`` by ``rows``, and enter ``sources`` (``source, digest``) in the ledger.
+def gathered_by_month(rows: DataFrame, within: str) -> DataFrame:
+    """``rows`` dealt so that each month, and so each month's folder, is written by few tasks.
 
-    :func:`merged_sources` must have been called before, so that no earlier load is unfinished.
+    A month takes its share of ``spark.sql.shuffle.partitions``, by the values of ``within``, so it
+    spreads over more tasks as that setting grows with the data.
     """
-    number = 1 + max((int(name) for name in _loads(spark, table_dir) if name.isdigit()), default=-1)
-    staging, load = f"{table_dir}_staging/{uuid.uuid4().hex[:12]}", f"{table_dir}_loads/{number}"
-    rows.write.parquet(f"{staging}/months")
-    sources.select("source", "digest", F.lit(number).alias("load")).write.parquet(f"{staging}/ledger")
-    fs, to_path = _file_system(spark, table_dir)
-    if not fs.rename(to_path(staging), to_path(load)):
-        raise OSError(f"cannot move {staging} to {load}")
-    _publish(spark, table_dir, number)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "month", F.pmod(F.xxhash64(within), F.lit(max(1, partitions // 12))))
+
 
+def write_load(spark: SparkSession, table_dir: str, rows: DataFrame, sources: DataFrame) -> None:
+    """Replace the months in ``rows`` by ``rows``, and enter ``sources`` (``source, digest``) in the ledger.
 
-def _publish(spark: SparkSession, table_dir: str, number: int) -> None:
-    """Write a staged load's months over those of the table; doing it again changes nothing."""
-    load = f"{table_dir}_loads/{number}"
-    (spark.read.parquet(f"{load}/months").hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir))
+    The first column should have many values in a month, as rows are dealt to tasks by it.
+    """
+    number, staging = 1 + max(_loads(spark, table_dir), default=-1), f"{table_dir}/_staged-{uuid.uuid4().hex[:12]}"
+    gathered_by_month(rows, rows.columns[0]).write.partitionBy("month").parquet(staging)
+    sources.select("source", "digest", F.lit(number).alias("number")).write.parquet(f"{staging}/_ledger")
     fs, to_path = _file_system(spark, table_dir)
-    fs.mkdirs(to_path(f"{load}.done"))
+    target = to_path(f"{table_dir}/load={number}")
+    # Moving onto a folder that exists would put this load inside it.
+    if fs.exists(target) or not fs.rename(to_path(staging), target):
+        raise OSError(f"cannot move {staging} to {table_dir}/load={number}")
