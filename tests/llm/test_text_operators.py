@@ -170,6 +170,42 @@ def test_short_texts_and_long_lines_stay_alike_after_an_edit():
     assert like(" ".join(words), " ".join(["new", *words])) > 0.8
 
 
+def test_edits_are_located_and_leave_the_rest_alike():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        # Made-up texts; words repeat within and across lines.
+        text = [[[f"w{w}" for w in rng.integers(0, 300, rng.integers(1, 40))] for _ in range(rng.integers(1, 5))]
+                for _ in range(rng.integers(1, 6))]
+        whole = lambda: "\n\n".join("\n".join(" ".join(line) for line in section) for section in text)
+        before = whole()
+        places = sorted({(int(s), int(rng.integers(len(text[s])))) for s in rng.integers(0, len(text), rng.integers(1, 4))})
+        for number, (s, p) in enumerate(places):
+            text[s][p][rng.integers(len(text[s][p]))] = f"edit{number}"
+        a, b = merkle.merkle_fingerprint(before), merkle.merkle_fingerprint(whole())
+        assert merkle.differing_paragraphs(a, b) == places
+        assert merkle.likeness(a, b) == pytest.approx(merkle.likeness(b, a), abs=0.2)
+
+
+def test_two_edits_in_a_long_line_leave_it_alike():
+    words = [f"w{i * 7919 % 10007}" for i in range(400)]
+    edited = [*words[:2], "x", *words[3:-2], "y", words[-1]]
+    a, b = (merkle.merkle_fingerprint(" ".join(w)) for w in (words, edited))
+    assert merkle.likeness(a, b) > 0.9
+    assert merkle.likeness(a, merkle.merkle_fingerprint(" ".join(f"v{w}" for w in words))) < 0.05
+
+
+def test_unbroken_text_is_cut_by_content():
+    rng = np.random.default_rng(4)
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 20000)))
+    a, b = merkle.merkle_fingerprint(text), merkle.merkle_fingerprint(text[:50] + "x" + text[51:])
+    assert merkle.likeness(a, b) > 0.95 and len(a) < len(text.encode())
+
+
+def test_every_character_counts():
+    texts = ["", " ", "\n", "\n\n", "ab c", "abc", "ab  c", "ab\tc", "ab c ", "ab\nc", "ab\n\nc", "\x0cab c"]
+    assert len({merkle.merkle_fingerprint(t).partition("/")[0] for t in texts}) == len(texts)
+
+
 def test_fingerprint_column_replaces_a_clashing_one(spark):
     rows = merkle.document_fingerprints(docs(spark, None, "a", "a"), to="spans").orderBy("doc_id").collect()
     assert rows[1].spans == rows[2].spans != rows[0].spans
