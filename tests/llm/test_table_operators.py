@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from windmark.llm import components, inner_products, mixing, redirects, revisits, simhash
+from windmark.llm import inner_products, mixing, redirects, revisits, simhash
+from windmark.llm.urls import resolve_url
+from windmark.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, taken string, fp string"
 
@@ -32,16 +34,6 @@ def smallest_reachable(nodes, linked):
     return found
 
 
-def test_components_of_random_graphs_and_a_long_chain(spark):
-    rng = random.Random(1)
-    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(100 + i, 101 + i) for i in range(40)]
-    edges += edges[:5] + [(7, 7), (3, None)]
-    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
-    pairs = {(a, b) for a, b in edges if b is not None and a != b}
-    want = smallest_reachable({n for p in pairs for n in p}, lambda a, b: (a, b) in pairs or (b, a) in pairs)
-    assert got == {node: root for node, root in want.items() if node != root}
-
-
 @pytest.mark.parametrize("crowd", [1000, 3])
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_links_connect_what_brute_force_connects(spark, max_bits, crowd):
@@ -54,7 +46,7 @@ def test_links_connect_what_brute_force_connects(spark, max_bits, crowd):
     differing = lambda a, b: bin((a ^ b) & (1 << 64) - 1).count("1")
     links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in signed], "fp long"), max_bits, crowd)
     assert all(0 < differing(r.src, r.dst) <= max_bits for r in links.collect())
-    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    got = {r.node: r.component for r in connected_components(links).collect()}
     want = smallest_reachable(signed, lambda a, b: differing(a, b) <= max_bits)
     assert {v: got.get(v, v) for v in signed} == want
 
@@ -128,6 +120,37 @@ def test_inner_products_against_brute_force(spark):
     assert inner_products.top_inner_products(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_repeated_queries_count_once_and_vectors_need_an_id(spark):
+    frame = spark.createDataFrame([(i, [float(i)]) for i in range(9)] + [(8, [8.0]), (None, [99.0])], "vec_id long, embedding array<double>")
+    usable = inner_products.integer_vectors(frame, scale=1)
+    got = inner_products.top_inner_products(usable, usable.where("vec_id in (3, 8)"), k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(3, 1, 8, 24), (3, 2, 8, 24), (3, 3, 7, 21), (8, 1, 7, 56), (8, 2, 6, 48), (8, 3, 5, 40)]
+
+
+def test_blocks_of_short_vectors_are_not_sent_to_queries(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "CHUNK", 50)
+    asked = []
+    plain = inner_products.reachable_parts
+    monkeypatch.setattr(inner_products, "reachable_parts", lambda *a: asked.append((a[2] + 1, plain(*a))) or asked[-1][1])
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.integers(1, 9, 4) * (1000.0 if i < 60 else 1.0)).tolist()) for i in range(800)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = inner_products.top_inner_products(frame, frame.where("vec_id % 50 = 0")).collect()
+    whole = np.array([v for _, v in rows])
+    want = {(q, n + 1, j, -s) for q in range(0, 800, 50)
+            for n, (s, j) in enumerate(sorted((-int(whole[q] @ whole[j]), j) for j in range(800) if j != q)[:5])}
+    assert set(map(tuple, got)) == want
+    parts, met = asked[0]
+    assert parts > 2 and met.select("part").distinct().count() < parts
+
+
+def test_links_are_resolved_against_their_page():
+    page = "http://a.net/b/c?x=1"
+    links = {"//host/x": "http://host/x", "page.html": "http://a.net/b/page.html", "../x": "http://a.net/x", "?id=1&amp;b=2": "http://a.net/b/c?id=1&b=2",
+             "/r": "http://a.net/r", "https://o.org/": "https://o.org/", "http://[bad": None}
+    assert {link: resolve_url(page, link) for link in links} == links
+
+
 def test_verdicts_spread_over_aliases_and_allowing_wins(spark):
     link = '<link rel="canonical" href="{}">'.format
     pages = spark.createDataFrame([
@@ -150,7 +173,7 @@ def test_revisits_join_the_latest_earlier_response(spark):
     url = "http://a.net/p"
     rows = [
         (1, url, at(0), 200, {"ETag": '"v1"', "Content-Length": "10", "X": "old"}), (2, url + "/#x", at(1), 304, {"etag": 'W/"v1"', "content-length": "0", "x": "new"}),
-        (3, url, at(50), 200, {"ETag": '"v2"'}), (4, "https://www.a.net/p", at(90), 304, {"ETag": '"v2"'}), (5, url, at(90), 304, {"ETag": '"v1"'}),
+        (3, url, at(50), 200, {"ETag": '"v2"', "etag": '"v3"', "ETAG": None}), (4, "https://www.a.net/p", at(90), 304, {"ETag": '"v2"'}), (5, url, at(90), 304, {"ETag": '"v1"'}),
         (6, url, at(-1), 304, {}), (7, None, at(3), 304, {}), (8, url, None, 304, None), (9, url, at(91), 404, None), (10, url, at(50), 304, None),
         (10, url, at(50), 304, None)]
     frame = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>")

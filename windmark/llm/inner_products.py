@@ -26,17 +26,17 @@ QUERY_BLOCK, VECTOR_BLOCK, CHUNK = 1024, 65536, 1024
 SAMPLE_VECTORS = 5000
 # Components beyond this cannot be told apart as doubles.
 LARGEST = float(1 << 52)
-PACKED = "part int, ids binary, vectors binary"
+PACKED = "part int, longest double, ids binary, vectors binary"
 
 
 def integer_vectors(table: DataFrame, vector: str = "embedding", scale: int = SCALE) -> DataFrame:
     """``vec_id, vector`` with components ``floor(scale * x)``; unusable vectors are left out.
 
-    Those are null, or have a component that is null, infinite or not a number.
+    Those are null, have no ``vec_id``, or have a component that is null, infinite or not a number.
     """
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = lambda x: F.floor(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x.cast("double") * scale))).cast("double")
-    return table.where(F.col(vector).isNotNull()).where(usable).select("vec_id", F.transform(vector, whole).alias("vector"))
+    return table.where(F.col(vector).isNotNull() & F.col("vec_id").isNotNull()).where(usable).select("vec_id", F.transform(vector, whole).alias("vector"))
 
 
 def rotation(vectors: DataFrame, width: int) -> np.ndarray:
@@ -51,8 +51,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = K) -> Da
 
     Both sides have ``vec_id, vector`` (whole numbers as doubles).  A vector is not
     matched with the query of its own id; ties go to the smaller ``vec_id``; queries with
-    fewer partners have fewer rows.  Shorter arrays count as ending in zeros.
+    fewer partners have fewer rows.  Shorter arrays count as ending in zeros.  Of queries
+    with one id only the least vector is asked for; repeated vectors all take part.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     spark = vectors.sparkSession
     width, number = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
     asked = queries.count()
@@ -64,25 +66,35 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = K) -> Da
                      .sortWithinPartitions(F.desc("length"), "vec_id").select("vec_id", "vector").mapInArrow(_packer(width), PACKED))
     last_part = blocks.agg(F.coalesce(F.max("part"), F.lit(0))).first()[0]
 
-    # A block of queries is one row, and meets every block of vectors through its number.
+    # A block of queries is one row.  No id is in two of them, so the first one names the block.
     query_blocks = durable(
         queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-asked // QUERY_BLOCK)))))
         .groupBy("block").applyInArrow(lambda table: pa.Table.from_batches(_packer(width)(table.combine_chunks().to_batches())), PACKED)
-        .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
+        .select(F.substring("ids", 1, 8).alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
     no_scores = query_blocks.withColumn("least", F.lit(None).cast("binary"))
 
     # The longest vectors give every query a first k-th best score to beat.
     first = no_scores.withColumn("part", F.explode(F.array(F.lit(0)))).join(blocks.where("part = 0"), "part").mapInArrow(
-        _matcher(turn, width, k, thresholds=True), "query_ids binary, least binary")
-    known = first.groupBy("query_ids").agg(F.max("least").alias("least"))
-    started = query_blocks.join(known, "query_ids", "left")
-    met = started.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last_part)))).join(blocks, "part")
+        _matcher(turn, width, k, thresholds=True), "query_block binary, least binary, reach double")
+    known = durable(first.groupBy("query_block").agg(F.max("least").alias("least"), F.max("reach").alias("reach")))
+    open_parts = reachable_parts(known, blocks.groupBy("part").agg(F.max("longest").alias("longest")), last_part)
+    met = query_blocks.join(known, "query_block").join(open_parts, "query_block").join(blocks, "part")
     best = met.select("query_ids", "queries", "least", "ids", "vectors").mapInArrow(
         _matcher(turn, width, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def reachable_parts(known: DataFrame, lengths: DataFrame, last_part: int) -> DataFrame:
+    """``query_block, part``: where vectors are long enough for one of the block's queries.
+
+    ``known`` has ``query_block, reach``, the length below which no vector counts, and
+    ``lengths`` the greatest length (``longest``) of each ``part``.
+    """
+    return (known.select("query_block", "reach", F.explode(F.sequence(F.lit(0), F.lit(last_part))).alias("part"))
+            .join(lengths, "part").where("longest >= reach").select("query_block", "part"))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best partners, among all embeddings, of every fiftieth one."""
     vectors = durable(integer_vectors(read_table(spark, tables_dir, "embeddings")))
@@ -109,8 +121,8 @@ def _packer(width: int):
                 ids = np.array(block.column("vec_id").to_pylist(), "<i8")
                 data = _padded(block.column("vector").to_pylist(), width)
                 yield pa.RecordBatch.from_pylist(
-                    [{"part": part, "ids": ids.tobytes(), "vectors": data.tobytes()}],
-                    pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
+                    [{"part": part, "longest": float(np.linalg.norm(data, axis=1).max()), "ids": ids.tobytes(), "vectors": data.tobytes()}],
+                    pa.schema([("part", pa.int32()), ("longest", pa.float64()), ("ids", pa.binary()), ("vectors", pa.binary())]))
 
     return pack
 
@@ -127,13 +139,21 @@ def _matcher(turn, width: int, k: int, thresholds: bool = False):
                 least = np.frombuffer(row["least"]) if row["least"] else np.full(len(query_ids), -np.inf)
                 q, v, scores, least = _best_pairs(query_ids, queries, ids, vectors, least.copy(), turn.value, k)
                 if thresholds:
-                    yield pa.RecordBatch.from_pydict({"query_ids": [row["query_ids"]], "least": [least.tobytes()]})
+                    yield pa.RecordBatch.from_pydict({
+                        "query_block": [row["query_ids"][:8]], "least": [least.tobytes()], "reach": [_reach(queries, least)]})
                 else:
                     yield pa.RecordBatch.from_pydict({"query_id": query_ids[q], "vec_id": ids[v], "score": scores.astype(np.int64)})
 
     return match
 
 
+def _reach(queries: np.ndarray, least: np.ndarray) -> float:
+    """The length below which a vector cannot give any of the queries a product of ``least``."""
+    lengths = np.linalg.norm(queries, axis=1)
+    # A product of 0 or less needs no length.  The factor leaves room for rounding.
+    return float(np.min(np.divide(least, lengths, out=np.zeros(len(least)), where=(least > 0) & (lengths > 0)))) * (1 - 1e-9)
+
+
 def _best_pairs(query_ids, queries, ids, vectors, least, turn, k):
     """Positions and scores of each query's best ``k`` vectors that reach ``least``, which rises on the way."""
     head = max(1, queries.shape[1] // 4)

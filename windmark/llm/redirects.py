@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windmark.llm.common import durable, read_table
-from windmark.llm.components import connected_components
-from windmark.llm.urls import canonical_url, url_host, url_path
+from windmark.llm.urls import canonical_url, resolved_url_udf, url_host, url_path
+from windmark.operators.components import connected_components
 
 # (verdict, host and start of the path).  The longest rule that fits decides.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -41,14 +41,12 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 def page_aliases(pages: DataFrame) -> DataFrame:
     """``url, target`` for pages (``url, html``) that name another address as theirs.
 
-    Targets may be relative to the host.  Pages without an address or such a link give no row.
+    Targets may be relative to the page.  Pages without an address or such a link give no row.
     """
     html = pages.where("url is not null").select("url", F.explode(F.array(
         F.when(F.lower("html").contains("canonical"), F.regexp_extract("html", CANONICAL, 1)),
         F.when(F.lower("html").contains("refresh"), F.regexp_extract("html", REFRESH, 1)))).alias("target"))
-    from_root = F.concat(F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1), F.col("target"))
-    return (html.where("target != ''")
-            .withColumn("target", F.when(F.col("target").rlike("^/(?!/)"), from_root).otherwise(F.col("target"))))
+    return html.where("target != ''").select("url", resolved_url_udf()("url", "target").alias("target"))
 
 
 def judge_urls(pages: DataFrame, aliases: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

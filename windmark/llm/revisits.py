@@ -43,6 +43,13 @@ def merged_headers(response: Column, revisit: Column) -> Column:
     return F.map_concat(old, fresh)
 
 
+def lower_case_names(headers: Column) -> Column:
+    """A header map with lower-case names; of names that differ only in case, the least value counts."""
+    names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
+    values = lambda name: F.map_values(F.map_filter(headers, lambda other, _: F.lower(other) == name))
+    return F.map_from_entries(F.transform(names, lambda name: F.struct(name, F.array_min(values(name)))))
+
+
 def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Every capture with the full response it stands for.
 
@@ -55,7 +62,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     joined.  Of responses at one moment the largest ``record_id`` is the latest, and a
     revisit at the same moment comes after them.  Other columns are ignored.
     """
-    lowered = F.transform_keys(F.coalesce("headers", F.create_map().cast("map<string, string>")), lambda name, _: F.lower(name))
+    lowered = lower_case_names(F.coalesce("headers", F.create_map().cast("map<string, string>")))
     full, revisit = F.col("status") == 200, F.col("status") == 304
     rows = captures.select("record_id", canonical_url("url").alias("canonical_url"), "fetched_at", "status", lowered.alias("own")).withColumns({
         "slice": F.floor(F.unix_seconds("fetched_at") / slice_seconds),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windmark.llm.common import DOCUMENT_COLUMNS, durable, read_table
-from windmark.llm.components import connected_components
+from windmark.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from html import unescape
+from urllib.parse import urljoin
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +40,24 @@ def canonical_url(url: Column | str) -> Column:
     query = F.regexp_replace(query, "&$", "")
     page = F.concat(host, F.regexp_replace(url_path(url), "/$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
     return F.when(F.instr(_text(url), "://") > 0, page)
+
+
+def resolve_url(page: str, target: str) -> str | None:
+    """The address that a link in the HTML of ``page`` leads to; null if it is malformed."""
+    try:
+        return urljoin(page, unescape(target))
+    except ValueError:
+        return None
+
+
+def resolved_url_udf() -> Callable[..., Column]:
+    """Column function of :func:`resolve_url`; null where either address is."""
+
+    @F.arrow_udf("string")
+    def resolved(pages, targets):
+        import pyarrow as pa
+
+        pairs = zip(pages.to_pylist(), targets.to_pylist())
+        return pa.array([None if p is None or t is None else resolve_url(p, t) for p, t in pairs], pa.string())
+
+    return resolved
