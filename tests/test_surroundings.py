@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from windmark.operators import storms
 from windmark.operators.neighbours import grid_points_around, nearest_neighbours
 from windmark.plans import surroundings
 
@@ -44,3 +46,31 @@ def test_grid_points_within_a_circle(spark):
         "y", "x", "grid_latitude", F.col("grid_longitude").cast("int")).collect()
     want = {(*p, y, x) for p in points for y in range(-89, 90) for x in range(-180, 180) if _km(p, (y, x)) <= 500}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_storms_against_linking_all_pairs(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    # Made-up stations, some close together, on both sides of the date line and around the pole.
+    stations = [(f"{y + rng.uniform(-2, 2):.3f}", f"{x + rng.uniform(-1.5, 1.5):.3f}")
+                for y, x in [(45, 7), (0, 178.4), (0, -178.4), (87.9, 30), (87.9, -150)] for _ in range(7)]
+    stations += [("45.0", "7.0"), ("45.00", "7.0"), ("91", "0"), (None, "3")]
+    start = dt.datetime(2023, 1, 31, 18)
+    rows = [(*rng.choice(stations), start + dt.timedelta(minutes=30 * rng.randrange(160)), rng.choice([3.0, 25.0, 31.0, 40.5, None])) for _ in range(330)]
+    rows += rows[:20]
+    strong = [r for r in rows if (r[3] or 0) >= 25 and r[0] not in (None, "91")]
+    linked = lambda a, b: abs(a[2] - b[2]) <= dt.timedelta(hours=3) and _km(*[(float(r[0]), float(r[1])) for r in (a, b)]) <= 200
+    want, left = set(), list(strong)
+    while left:
+        storm, work = [], [left.pop()]
+        while work:
+            one = work.pop()
+            storm.append(one)
+            work += [r for r in left if linked(one, r)]
+            left = [r for r in left if not linked(one, r)]
+        first, last = min(storm, key=lambda r: (r[2], r[:2])), min(storm, key=lambda r: (start - r[2], r[:2]))
+        want.add((first[2], *first[:2], last[2], *last[:2], len(storm), len({r[:2] for r in storm}), max(r[3] for r in storm)))
+    frame = spark.createDataFrame(rows, "latitude string, longitude string, observed_at timestamp_ntz, wind_speed double")
+    got = storms.storm_tracks(frame, str(tmp_path / "storms")).collect()
+    assert len(want) > 5 and len(got) == len(want) and {tuple(r) for r in got} == want
+    assert storms.storm_tracks(frame.limit(0), str(tmp_path / "none")).count() == 0

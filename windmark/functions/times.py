@@ -48,3 +48,9 @@ def month_key(c: Column | str) -> Column:
     """Calendar month label ``yyyy-MM`` (year included) of a valid DATE, else null."""
     c = _col(c)
     return F.when(_lenient(c).isNotNull(), F.substring(c, 1, 7))
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Seconds from 1970 to a timestamp without zone, by its clock value."""
+    c = _col(c)
+    return F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)

@@ -1,4 +1,4 @@
-"""Jobs that compare or combine locations with those around them."""
+"""Jobs that compare or combine locations with those around them: neighbours, surfaces, storms."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windmark.functions.geometry import degrees
+from windmark.functions.numbers import coerce_numeric
+from windmark.functions.times import parse_observed_at
 from windmark.layout import DRY_BULB, WIND_SPEED
 from windmark.operators.aggregates import location_means
+from windmark.operators import storms
 from windmark.operators.neighbours import grid_points_around, nearest_neighbours
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import LOCATION_MEANS_SQL, lines_of, monthly_means_of
 from windmark.session import run_dir
+from windmark.sources.observations import observations
 
 SURFACE_RADIUS_KM = 500.0
 
@@ -49,6 +53,14 @@ def heatmap_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("distance_km").alias("nearest_km"))
 
 
+def storm_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storms: strong-wind readings joined across stations and hours."""
+    readings = observations(lines_of(spark, tables_dir), ["LATITUDE", "LONGITUDE", "DATE", WIND_SPEED], keep=()).select(
+        F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"), parse_observed_at("DATE").alias("observed_at"),
+        coerce_numeric(WIND_SPEED).alias("wind_speed"))
+    return storms.storm_tracks(readings.where("observed_at is not null"), run_dir(spark, "storm_tracks"))
+
+
 def _distance_sql(y1: str, x1: str, y2: str, x2: str) -> str:
     half = lambda a, b: f"pow(sin(radians({b} - {a}) / 2), 2)"
     return (f"2 * 6371 * asin(least(1, sqrt({half(y1, y2)} + cos(radians({y1})) * cos(radians({y2})) * {half(x1, x2)})))")
