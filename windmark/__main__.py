@@ -14,9 +14,10 @@ import argparse
 import sys
 
 from windmark.plans import acquisition, analysis, archives, climate, deliveries, incremental, listings, pages, parsing, quality, saved_results
-from windmark.plans import stations, surroundings, wind_quantiles
+from windmark.plans import request_runs, stations, surroundings, wind_quantiles
 from windmark.streaming import archives as stream_archives
 from windmark.streaming import observations as stream_observations
+from windmark.streaming import silences, undelivered
 
 JOBS = {
     "monthly_means": analysis.monthly_means,
@@ -82,6 +83,8 @@ JOBS = {
     "nearest_location_check": surroundings.nearest_location_check,
     "heatmap_surface": surroundings.heatmap_surface,
     "location_series_pages": pages.location_series_pages,
+    "storm_tracks": surroundings.storm_tracks,
+    "request_runs": request_runs.request_runs,
     "daylight_means": stations.daylight_means,
     "station_breakpoints": stations.station_breakpoints,
     "incremental_wind_quantiles": wind_quantiles.incremental_wind_quantiles,
@@ -89,6 +92,8 @@ JOBS = {
     "stream_heatmap_layer": stream_observations.stream_heatmap_layer,
     "stream_location_series": stream_observations.stream_location_series,
     "stream_current_conditions": stream_observations.stream_current_conditions,
+    "stream_silent_stations": silences.stream_silent_stations,
+    "stream_undelivered_files": undelivered.stream_undelivered_files,
     "stream_archive_ingest": stream_archives.stream_archive_ingest,
     "stream_archive_monthly_means": stream_archives.stream_archive_monthly_means,
     "stream_listing_entries": stream_archives.stream_listing_entries,

@@ -69,6 +69,15 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/{published.orderBy(F.desc('batch_id')).first().folder}")
 
 
+def append_unseen(found: DataFrame, keys: list[str], table_dir: str) -> None:
+    """Append the rows of ``found`` whose ``keys`` the existing Parquet table ``table_dir`` lacks.
+
+    A batch that is run again after a failure finds the rows it has already appended.
+    """
+    seen = found.sparkSession.read.schema(found.schema).parquet(table_dir).select(*keys)
+    found.join(seen, keys, "left_anti").select(*found.columns).write.mode("append").parquet(table_dir)
+
+
 def table_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
     """(folder, file glob) to stream a landed table from: its own folder, or the single file in ``tables_dir``."""
     path = f"{tables_dir}/{table}.parquet"
