@@ -1,4 +1,4 @@
-"""Jobs on single stations and their surroundings in time: level shifts, day and night."""
+"""Jobs on stations and their course in time: level shifts, copied readings, day and night."""
 
 from __future__ import annotations
 
@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windmark.functions.numbers import coerce_numeric
-from windmark.functions.times import is_valid_date
+from windmark.functions.times import is_valid_date, parse_observed_at
 from windmark.layout import DRY_BULB, WIND_SPEED
+from windmark.operators.copied_series import copied_series
 from windmark.operators.level_shifts import level_shifts
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import lines_of
 from windmark.session import run_dir
 from windmark.sources.observations import observations
 
+COMPARED = ["HourlyDryBulbTemperature", "HourlyDewPointTemperature", WIND_SPEED]
 CLOCK = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 
@@ -36,6 +38,16 @@ def station_breakpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wind_level_periods(readings.select("station", "date", coerce_numeric(WIND_SPEED).alias("wind_speed")))
 
 
+def compared_readings(lines: DataFrame) -> DataFrame:
+    """``station, observed_at`` and the texts by which copied readings are told: temperature, dew point and wind speed."""
+    return station_readings(lines, COMPARED).select("station", parse_observed_at("date").alias("observed_at"), *COMPARED)
+
+
+def copied_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings filed under two stations, also when shifted in time, since copies distort every mean and map."""
+    return copied_series(compared_readings(lines_of(spark, tables_dir)), COMPARED, run_dir(spark, "copied_station_series"))
+
+
 def daylight_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean wind speed and temperature per location by day and by night.
 
