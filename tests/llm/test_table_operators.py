@@ -73,7 +73,9 @@ def test_sainte_lague_against_handing_out_seats_one_by_one():
         assert mixing.sainte_lague(votes, seats) == want
 
 
-def test_mix_comes_near_targets_and_keeps_limits(spark):
+@pytest.mark.parametrize("section_shards", [5000, 2])
+def test_mix_comes_near_targets_and_keeps_limits(spark, monkeypatch, section_shards):
+    monkeypatch.setattr(mixing, "SECTION_SHARDS", section_shards)
     rng = random.Random(3)
     rows = [(i, "w " * rng.randrange(200), rng.choice(["a", "a", "a", "a", "b", None])) for i in range(300)]
     rows += [(300, None, "a"), (301, "", "empty"), (302, "x " * 900, "c"), (303, "x " * 900, "c"), (303, "x " * 900, "c")]

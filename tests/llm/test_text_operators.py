@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import os
+import random
 import time
 import urllib.parse
 from math import isclose, log2
@@ -90,6 +91,20 @@ def test_code_length_of_a_known_context_by_hand():
     assert isclose(models.byte_bits(b" z")[0], -log2(2 / 5) - log2(3 / 9) + 8)
 
 
+def test_code_lengths_against_scoring_byte_by_byte(monkeypatch):
+    monkeypatch.setattr(language, "CHUNK_BYTES", 16)
+    monkeypatch.setattr(language, "CACHED_BYTES", 200)
+    rng = random.Random(4)
+    models = language.ContextModels([("x", "a cab abc bca"), ("y", "bb caa ccc äb")])
+    texts = ["".join(rng.choice("abcdä  ") for _ in range(rng.randrange(90))) for _ in range(60)] + ["ab" * 300, "", "  "]
+    score = models.text_scorer()
+    for at in range(0, len(texts), 7):
+        for text, got in zip(texts[at:at + 7], score(texts[at:at + 7])):
+            lines = [b" " + word + b" " for word in text.encode().split()]
+            bits = [models.byte_bits(line[max(0, end - language.ORDER):end + 1]) for line in lines for end in range(1, len(line))]
+            assert np.allclose(got, np.sum(bits, axis=0) if bits else 0)
+
+
 def test_language_of_held_out_odd_and_long_texts(spark):
     english, german = "the cat and the dog are in the house ", "die Katze und der Hund sind in dem Haus "
     samples = [("en", english * 3), ("de", german * 3)]

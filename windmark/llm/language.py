@@ -28,9 +28,9 @@ ORDER = 3
 SAMPLE_TEXTS = 200
 # Languages with fewer labelled texts than others are learned from what there is.
 MAX_LANGUAGES = 500
-CACHED_WORDS = 200_000
-# Words summed and characters scored at a time.
-CHUNK_WORDS, CHUNK_CHARACTERS = 65536, 1 << 20
+CACHED_WORDS, CACHED_BYTES = 200_000, 16 << 20
+# Words summed, characters and bytes scored at a time.
+CHUNK_WORDS, CHUNK_CHARACTERS, CHUNK_BYTES = 65536, 1 << 20, 1 << 18
 UNKNOWN = "und"
 # Bits a byte of difference at which a verdict counts as fully certain.
 CERTAIN_BITS = 0.5
@@ -82,6 +82,12 @@ class ContextModels:
             bits.append(spent if start < len(gram) else spent + 8.0)
         return tuple(bits)
 
+    def known_part(self, gram: bytes) -> bytes:
+        """The end of ``gram`` that decides its last byte's bits: contexts that no language has cost nothing."""
+        while len(gram) > 1 and gram[:-1] not in self.totals:
+            gram = gram[1:]
+        return gram
+
     def text_scorer(self) -> Callable[[list[str]], np.ndarray]:
         """A function giving, per text, the bits that each language needs for all of it.
 
@@ -90,36 +96,43 @@ class ContextModels:
         """
         order, languages = self.order, len(self.languages)
         run_at: dict[bytes, int] = {}
+        known_at: dict[bytes, int] = {}
         word_at: dict[bytes, int] = {}
-        runs, words = np.zeros((0, languages)), np.zeros((0, languages))
+        runs, words, cached_bytes = np.zeros((0, languages)), np.zeros((0, languages)), 0
 
         def learn(new: list[bytes]) -> None:
             nonlocal runs, words
-            if len(run_at) > CACHED_WORDS:
-                run_at.clear()
-                runs = runs[:0]
-            grams, starts = [], []
-            for word in new:
-                line = b" " + word + b" "
-                starts.append(len(grams))
-                grams += [line[:end] for end in range(2, min(order, len(line)) + 1)]
-                grams += [line[at:at + order + 1] for at in range(len(line) - order)]
-            unknown = list(set(grams).difference(run_at))
-            if unknown:
-                run_at.update(zip(unknown, range(len(runs), len(runs) + len(unknown))))
-                runs = np.vstack([runs, [self.byte_bits(gram) for gram in unknown]])
+            bits = np.zeros((len(new), languages))
+            for owners, starts, grams in _gram_batches(new, order):
+                if len(run_at) > CACHED_WORDS:
+                    run_at.clear()
+                if len(known_at) > 2 * CACHED_WORDS:
+                    run_at.clear()
+                    known_at.clear()
+                    runs = runs[:0]
+                fresh = []
+                for gram in set(grams).difference(run_at):
+                    known = self.known_part(gram)
+                    if known not in known_at:
+                        known_at[known] = len(runs) + len(fresh)
+                        fresh.append(self.byte_bits(known))
+                    run_at[gram] = known_at[known]
+                if fresh:
+                    runs = np.vstack([runs, fresh])
+                bits[owners] += np.add.reduceat(runs[[run_at[gram] for gram in grams]], starts)
             word_at.update(zip(new, range(len(words), len(words) + len(new))))
-            words = np.vstack([words, np.add.reduceat(runs[[run_at[gram] for gram in grams]], starts)])
+            words = np.vstack([words, bits])
 
         def text_bits(texts: list[str]) -> np.ndarray:
-            nonlocal words
-            if len(word_at) > CACHED_WORDS:
+            nonlocal words, cached_bytes
+            if len(word_at) > CACHED_WORDS or cached_bytes > CACHED_BYTES:
                 word_at.clear()
-                words = words[:0]
+                words, cached_bytes = words[:0], 0
             found = [_words(text) for text in texts]
             new = set().union(*found).difference(word_at)
             if new:
                 learn(list(new))
+                cached_bytes += sum(map(len, new))
             totals = np.zeros((len(texts), languages))
             for total, own in zip(totals, found):
                 for at in range(0, len(own), CHUNK_WORDS):
@@ -129,6 +142,26 @@ class ContextModels:
         return text_bits
 
 
+def _gram_batches(words: list[bytes], order: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """The bytes of ``words`` to score, each with its context, in batches of bounded size.
+
+    Yields the numbers of a batch's words, where each begins, and the byte runs.  A word too
+    long for one batch, as in encoded data, goes on in the next.
+    """
+    owners, starts, grams = [], [], []
+    for at, word in enumerate(words):
+        line = b" " + word + b" "
+        for begin in range(1, len(line), CHUNK_BYTES):
+            owners.append(at)
+            starts.append(len(grams))
+            grams += [line[max(0, end - order):end + 1] for end in range(begin, min(begin + CHUNK_BYTES, len(line)))]
+            if len(grams) >= CHUNK_BYTES:
+                yield owners, starts, grams
+                owners, starts, grams = [], [], []
+    if grams:
+        yield owners, starts, grams
+
+
 def _words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").split()
 

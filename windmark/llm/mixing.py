@@ -3,9 +3,9 @@
 Each source has a weight and may be repeated up to ``MAX_PASSES`` times; what a
 source cannot supply is shared among the others by weight.  The targets are then
 apportioned in blocks of ``BLOCK_WORDS`` words: first to the sources, then, within
-a source, to its shards.  A shard lays its documents end to end in a seeded order,
-which cuts it into blocks; it takes all of them as often as its quota covers them,
-and the blocks left over once more, from a seeded starting block.
+a source, to sections of shards and to their shards.  A shard lays its documents end
+to end in a seeded order, which cuts it into blocks; it takes all of them as often as
+its quota covers them, and the blocks left over once more, from a seeded starting block.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ MAX_PASSES = 3
 BLOCK_WORDS = 32
 # A source is cut into shards of about this many words.
 SHARD_WORDS = 500_000
+# Shards that share one apportionment.
+SECTION_SHARDS = 5_000
 # The weight list of a mix has one entry per source and is handled as one small table.
 MAX_SOURCES = 200_000
 SEED = 17
@@ -152,15 +154,23 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
 def _shard_quotas(placed: DataFrame, block_words: int, passes: int, seed: int) -> DataFrame:
     """Per source and shard: whole passes and the word range taken once more."""
-    sizes = placed.groupBy("source", "shard", "quota").agg(F.sum("size").alias("shard_size"))
+    sizes = (placed.groupBy("source", "shard", "quota").agg(F.sum("size").alias("shard_size"))
+             .withColumn("section", F.floor(F.col("shard") / SECTION_SHARDS)))
 
     def apportion(pdf):
-        pdf = pdf.sort_values("shard", ignore_index=True)
-        pdf["blocks"] = sainte_lague([float(x) for x in pdf["shard_size"]], int(pdf["quota"].iloc[0]))
-        return pdf[["source", "shard", "shard_size", "blocks"]]
-
-    # One row per shard, a shard being about half a million words: small even for a source of 100 TB.
-    quotas = sizes.groupBy("source").applyInPandas(apportion, "source string, shard long, shard_size long, blocks long")
+        pdf = pdf.sort_values("part", ignore_index=True)
+        pdf["blocks"] = sainte_lague([float(x) for x in pdf["words"]], int(pdf["quota"].iloc[0]))
+        return pdf[["source", "part", "words", "blocks"]]
+
+    # First to sections of a source, then to the shards of each, so that no task holds all shards of a large source.
+    parts = "source string, part long, words long, blocks long"
+    sections = (sizes.groupBy("source", F.col("section").alias("part"), "quota").agg(F.sum("shard_size").alias("words"))
+                .groupBy("source").applyInPandas(apportion, parts)
+                .select(F.col("source").alias("of"), F.col("part").alias("within"), F.col("blocks").alias("quota")))
+    quotas = (sizes.drop("quota").join(sections, F.col("source").eqNullSafe(F.col("of")) & (F.col("section") == F.col("within")))
+              .select("source", "section", F.col("shard").alias("part"), F.col("shard_size").alias("words"), "quota")
+              .groupBy("source", "section").applyInPandas(apportion, parts)
+              .select("source", F.col("part").alias("shard"), F.col("words").alias("shard_size"), "blocks"))
     held = F.greatest(F.lit(1), F.ceil(F.col("shard_size") / block_words))
     begin = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), held) * block_words
     words = F.least(F.col("blocks") * block_words, passes * F.col("shard_size"))
