@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from windmark.llm.periodic_runs import WaveletTree, find_runs, periodic_runs, strongest
+from windmark.llm.periodic_runs import BATCH_WORDS, WaveletTree, find_runs, periodic_runs, strongest
 
 
 def all_runs(words):
@@ -75,6 +75,13 @@ def test_documents_with_odd_texts(spark):
         assert (r.best and tuple(r.best)) == (runs[0] if runs else None)
 
 
+def test_last_text_fills_a_batch(spark):
+    assert find_runs([]) == []
+    rows = [(1, "so " * 30), (2, "so " * BATCH_WORDS)]
+    found = periodic_runs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: [tuple(run) for run in r.runs] for r in found} == {1: [(0, 30, 1)], 2: [(0, BATCH_WORDS, 1)]}
+
+
 def test_strongest_breaks_ties_by_start_then_period(spark):
     runs = ("cast(array(struct(0, 30, 10), struct(5, 40, 8), struct(5, 50, 10), struct(9, 100, 20)) "
             "as array<struct<start: long, length: long, period: long>>)")

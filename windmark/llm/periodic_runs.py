@@ -197,6 +197,8 @@ def symbol_runs(symbols: np.ndarray) -> list[Run]:
 
 def find_runs(texts: Sequence[Sequence]) -> list[list[Run]]:
     """The runs ``(start, length, period)`` of each text, given as a sequence of words, by start and then period."""
+    if not texts:
+        return []
     known = defaultdict(count().__next__)
     sizes = np.array([len(text) for text in texts], np.int64)
     words = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
@@ -255,7 +257,10 @@ def runs_udf() -> Callable[..., Column]:
             if held >= BATCH_WORDS:
                 parts.append(searched(batch))
                 batch, held = [], 0
-        return pa.concat_arrays([*parts, searched(batch)]) if parts or batch else pa.array([], whole)
+        # The last text may have filled its batch, so that none is left over.
+        if batch:
+            parts.append(searched(batch))
+        return pa.concat_arrays(parts) if parts else pa.array([], whole)
 
     return periodic
 
