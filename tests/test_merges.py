@@ -110,6 +110,17 @@ def test_later_deliveries_revise_only_their_months(spark, tmp_path):
     assert [p.name for p in (table / "load=1").glob("month=*")] == ["month=2024-02"]
 
 
+def test_merging_moves_and_sorts_lines_once(spark, tmp_path, monkeypatch):
+    folder, written = str(tmp_path / "in"), []
+    _land(spark, folder, [("2024/a.csv", 1, _row("a", "2024-01-05T00:00:00", "3"))], [])
+    monkeypatch.setattr(deliveries, "write_load", lambda spark, table, rows, sources: written.append(rows))
+    deliveries.merge_deliveries(spark, folder, str(tmp_path / "merged"))
+    written[0].write.partitionBy("month").parquet(str(tmp_path / "out"))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    lines = plan[:plan.index("Union")]
+    assert lines.count("Exchange") == 1 and lines.count("Sort [") == 1
+
+
 def test_new_and_changed_files_count_once(spark, tmp_path):
     tables, folder, table = data_dir("odd"), str(tmp_path / "in"), str(tmp_path / "means")
     lines = spark.read.parquet(f"{tables}/obs_lines.parquet")
@@ -127,6 +138,12 @@ def test_new_and_changed_files_count_once(spark, tmp_path):
         assert rows_of_spark(got) == rows_of_spark(analysis.monthly_means(spark, folder))
 
 
+def test_a_task_gets_few_rows_however_many_there_are(spark):
+    rows = spark.range(10).selectExpr("id", "'2024-01' as month")
+    assert month_table.gathered_by_month(rows, "id").rdd.getNumPartitions() == 8
+    assert month_table.gathered_by_month(rows, "id", 30 * month_table.TASK_ROWS).rdd.getNumPartitions() == 30
+
+
 def test_an_interrupted_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     tables, table = data_dir("odd"), tmp_path / "means"
     with monkeypatch.context() as patch:

@@ -15,7 +15,7 @@ from windmark.operators.projections import month_readings
 from windmark.operators.sampling import global_rank
 from windmark.plans.analysis import MONTHLY_MEANS_SQL, lines_of
 from windmark.session import run_dir
-from windmark.sources.month_table import merged_sources, months_of, read_months, write_load
+from windmark.sources.month_table import gathered_by_month, merged_sources, months_of, read_months, write_load
 
 SHARES_SCHEMA = ("file_name STRING, latitude STRING, longitude STRING, wind_speed_sum DOUBLE, wind_speed_n BIGINT, "
                  "rows BIGINT, month STRING")
@@ -61,7 +61,8 @@ def merge_files(spark: SparkSession, table_dir: str, lines: DataFrame, work_dir:
            .withColumns({"wind_speed_sum": F.lit(None).cast("double"), "wind_speed_n": F.lit(0).cast("long"), "rows": F.lit(0).cast("long")}))
     months = months_of(new.select("month").unionByName(old.select("month")))
     others = read_months(spark, table_dir, SHARES_SCHEMA, months).join(names, "file_name", "left_anti")
-    write_load(spark, table_dir, others.unionByName(old).unionByName(new), files)
+    shares = gathered_by_month(others.unionByName(old).unionByName(new), "file_name").drop("section")
+    write_load(spark, table_dir, shares, files)
 
 
 def stored_monthly_means(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEDGER_SCHEMA = "source STRING, digest STRING, number INT"
+# Rows as long as a station-file line that a task sorts at a time; they take about 100 MB.
+TASK_ROWS = 100_000
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -34,6 +36,10 @@ def _loads(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(map(int, _folders(spark, table_dir, "load")))
 
 
+def has_loads(spark: SparkSession, table_dir: str) -> bool:
+    return bool(_loads(spark, table_dir))
+
+
 def merged_sources(spark: SparkSession, table_dir: str) -> DataFrame:
     """``source, digest`` of everything merged so far, each source as last taken in."""
     ledgers = [f"{table_dir}/load={number}/_ledger" for number in _loads(spark, table_dir)]
@@ -57,23 +63,25 @@ def months_of(rows: DataFrame) -> list[str]:
     return [row.month for row in rows.select("month").distinct().collect()]
 
 
-def gathered_by_month(rows: DataFrame, within: str) -> DataFrame:
+def gathered_by_month(rows: DataFrame, within: str, count: int = 0) -> DataFrame:
     """``rows`` dealt so that each month, and so each month's folder, is written by few tasks.
 
-    A month takes its share of ``spark.sql.shuffle.partitions``, by the values of ``within``, so it
-    spreads over more tasks as that setting grows with the data.
+    A month takes its share of the tasks, by the values of ``within``, which the column ``section``
+    numbers.  There are ``spark.sql.shuffle.partitions`` tasks, or more if ``count``, about the number
+    of rows, would give one of them over TASK_ROWS.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "month", F.pmod(F.xxhash64(within), F.lit(max(1, partitions // 12))))
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // TASK_ROWS))
+    section = F.pmod(F.xxhash64(within), F.lit(max(1, partitions // 12)))
+    return rows.withColumn("section", section).repartition(partitions, "month", "section")
 
 
 def write_load(spark: SparkSession, table_dir: str, rows: DataFrame, sources: DataFrame) -> None:
     """Replace the months in ``rows`` by ``rows``, and enter ``sources`` (``source, digest``) in the ledger.
 
-    The first column should have many values in a month, as rows are dealt to tasks by it.
+    Rows are written as they are dealt to tasks; :func:`gathered_by_month` deals them well.
     """
     number, staging = 1 + max(_loads(spark, table_dir), default=-1), f"{table_dir}/_staged-{uuid.uuid4().hex[:12]}"
-    gathered_by_month(rows, rows.columns[0]).write.partitionBy("month").parquet(staging)
+    rows.write.partitionBy("month").parquet(staging)
     sources.select("source", "digest", F.lit(number).alias("number")).write.parquet(f"{staging}/_ledger")
     fs, to_path = _file_system(spark, table_dir)
     target = to_path(f"{table_dir}/load={number}")

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from windmark.functions.text import parse_csv_fields
 from windmark.layout import LAYOUT, POSITION
+from windmark.session import limit_split_bytes
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The landed-lines table at ``path`` (Parquet), with its declared schema."""
+    limit_split_bytes(spark)
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
