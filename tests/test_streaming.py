@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of_spark
@@ -32,6 +33,12 @@ def test_monthly_means_stream_equals_batch_after_restarts(spark, tmp_path):
     assert rows_of_spark(read_published(spark, f"{out}/table")) == rows_of_spark(analysis.monthly_means(spark, tables))
 
 
+def test_only_reports_that_can_be_the_latest_are_compared():
+    batches = [(["a", "b", "a", "a"], [3, 1, 5, 5]), (["b", "a", "c"], [2, 4, 1])]
+    arrays = [(pa.array(stations), pa.array(times, pa.timestamp("us"))) for stations, times in batches]
+    assert [found.to_pylist() for found in so._not_outdated(iter(arrays))] == [[False, True, True, True], [True, False, True]]
+
+
 def test_heatmap_and_location_streams_equal_batch(spark, tmp_path):
     tables = data_dir("odd")
     lines = spark.read.parquet(f"{tables}/obs_lines.parquet")

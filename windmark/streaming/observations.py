@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,6 +83,18 @@ def start_location_counts(spark: SparkSession, source_dir: str, table_dir: str,
     return _start(location_counts_stream(lines), overwrite_publisher(table_dir), checkpoint, available_now)
 
 
+def _not_outdated(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Of stations and times, false where the same task has already seen or just got a later time of the station."""
+    latest: dict[str, int] = {}
+    for stations, times in batches:
+        encoded, at = stations.dictionary_encode(), times.cast(pa.int64()).to_numpy()
+        names, places = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+        newest = np.array([latest.get(name, np.iinfo(np.int64).min) for name in names], np.int64)
+        np.maximum.at(newest, places, at)
+        latest.update(zip(names, newest.tolist()))
+        yield pa.array(at >= newest[places])
+
+
 def current_conditions_stream(lines: DataFrame) -> DataFrame:
     """Per station, its report with the latest DATE; daily and monthly summaries are left out.
 
@@ -92,8 +108,12 @@ def current_conditions_stream(lines: DataFrame) -> DataFrame:
         parse_observed_at("DATE").alias("observed_at"), "file_name", "line_no", "line",
         F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"), F.col("NAME").alias("name"),
         coerce_numeric(WIND_SPEED).alias("wind_speed"), coerce_numeric(DRY_BULB).alias("dry_bulb_temperature"))
-    latest = (obs.where(is_valid_date("DATE") & F.col("STATION").isNotNull() & ~summary)
-              .groupBy(F.col("STATION").alias("station")).agg(F.max(report).alias("report")))
+    reports = obs.where(is_valid_date("DATE") & F.col("STATION").isNotNull() & ~summary).select(
+        F.col("STATION").alias("station"), report.alias("report"))
+    # Finding the greatest report sorts them, so those that cannot be it go first.  Which ones depends on what a task
+    # reads together, so Spark must not move the filter.
+    candidate = F.arrow_udf(_not_outdated, "boolean").asNondeterministic()
+    latest = reports.where(candidate("station", "report.observed_at")).groupBy("station").agg(F.max("report").alias("report"))
     return latest.select("station", "report.*").drop("file_name", "line_no", "line")
 
 
