@@ -10,7 +10,7 @@ from windmark.functions.numbers import coerce_numeric
 from windmark.functions.times import month_key, parse_observed_at
 from windmark.layout import DRY_BULB, LAYOUT, WIND_SPEED
 from windmark.operators.projections import invalid_date_rows, project_location, project_location_month
-from windmark.functions.text import csv_field_count
+from windmark.functions.text import csv_field_count, parse_csv_fields
 from windmark.operators.quality import rejection_reason, split_rejected, with_rejection_reason
 from windmark.plans import sql_fragments as q
 from windmark.plans.analysis import lines_of
@@ -83,22 +83,19 @@ def dropped_for_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_observations(obs: DataFrame) -> DataFrame:
-    """The typed view of all-text observation rows; the 125 texts move into a ``fields`` struct.
+    """Adds the typed columns to observation rows that hold their 125 texts in a ``fields`` struct.
 
     Column names resolve case-insensitively, so the raw ``LATITUDE`` and the
     typed ``latitude`` cannot both be top-level columns.
     """
-    observed_at = parse_observed_at("DATE")
-    extra = [c for c in obs.columns if c not in LAYOUT]
+    observed_at = parse_observed_at("fields.DATE")
     return obs.select(
-        *extra,
-        F.col("STATION").alias("station"), F.col("LATITUDE").alias("_lat"), F.col("LONGITUDE").alias("_lon"),
-        F.regexp_replace("REPORT_TYPE", r"^ +| +$", "").alias("report_type"),
-        observed_at.alias("observed_at"), month_key("DATE").alias("month"),
-        coerce_numeric(WIND_SPEED).alias("wind_speed"), coerce_numeric(DRY_BULB).alias("dry_bulb_temperature"),
-        observed_at.isNotNull().alias("valid"),
-        F.struct(*[F.col(f"`{c}`") for c in LAYOUT]).alias("fields"),
-    ).withColumnRenamed("_lat", "latitude").withColumnRenamed("_lon", "longitude")
+        "*",
+        F.col("fields.STATION").alias("station"), F.col("fields.LATITUDE").alias("latitude"),
+        F.col("fields.LONGITUDE").alias("longitude"),
+        F.regexp_replace("fields.REPORT_TYPE", r"^ +| +$", "").alias("report_type"), observed_at.alias("observed_at"),
+        coerce_numeric(f"fields.{WIND_SPEED}").alias("wind_speed"),
+        coerce_numeric(f"fields.{DRY_BULB}").alias("dry_bulb_temperature"), observed_at.isNotNull().alias("valid"))
 
 
 TYPED_COLUMNS = ("file_name", "line_no", "station", "latitude", "longitude", "report_type", "observed_at",
@@ -112,18 +109,23 @@ def land_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     null partition) and keeps the raw texts in its ``fields`` struct and each
     row's quarantine ``reason`` (with the raw line for rejected rows); the
     quarantine table holds the unusable lines with their reason.  One scan of
-    the lines feeds both.
+    the lines feeds both.  Lines are moved and sorted as text, which takes a third of
+    the room of their fields, and are taken apart as they are written.
     """
     out = out_dir or run_dir(spark, "landed")
     lines = lines_of(spark, tables_dir)
-    obs = drop_header_rows(parse_observations(lines, keep=("file_name", "line_no", "line")))
+    # An empty month is written to the null partition; one that cannot be null needs no other sort.
+    dated = observations(lines, ["DATE"], keep=("file_name", "line_no", "line")).select(
+        "file_name", "line_no", "line", F.coalesce(month_key("DATE"), F.lit("")).alias("month"))
+    dealt = gathered_by_month(dated, "file_name", lines.count()).drop("section").sortWithinPartitions("month")
+    obs = dealt.withColumn("fields", parse_csv_fields("line"))
     reason = rejection_reason(F.col("fields.DATE"), csv_field_count("line"), F.col("fields.LATITUDE"),
                               F.col("fields.LONGITUDE"))
     # The raw line is kept only for rejected rows (the quarantine needs it); the
     # fields struct already holds every text of the usable ones.
     checked = (typed_observations(obs).withColumn("reason", reason)
                .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    gathered_by_month(checked, "file_name").write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
+    checked.write.mode("overwrite").partitionBy("month").parquet(f"{out}/observations")
     landed = spark.read.parquet(f"{out}/observations")
     quarantine = landed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
