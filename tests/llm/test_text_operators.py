@@ -231,6 +231,12 @@ def test_fingerprint_column_replaces_a_clashing_one(spark):
 TEXTS = ["", "  \n", "Don't STOP! 12,345 x<|endoftext|>y", "İstanbul ΣΑΣ 日本語 ½²3 a\xa0b \x1c", "plain words " * 3000, "é&&& ol' ’tis"]
 
 
+def test_an_encoder_that_ends_with_its_task_gives_the_same_pieces(spark):
+    docs = spark.createDataFrame([(1, "some words again some words"), (2, None), (3, "")], "doc_id long, text string")
+    kept, ended = (packing.token_pieces(docs, packing.tokenizer_path(), keep_encoder=keep).collect() for keep in (True, False))
+    assert sorted(kept) == sorted(ended) and len(ended) == 3
+
+
 def test_tokens_equal_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windmark.session import durable
+from windmark.session import durable, limit_arrow_batch_bytes
 
-__all__ = ["DOCUMENT_COLUMNS", "durable", "read_table", "shuffle_partitions"]
+__all__ = ["DOCUMENT_COLUMNS", "durable", "limit_arrow_batch_bytes", "read_table", "shuffle_partitions"]
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Texts that go to a Python worker at a time where the stages of a pipeline share its memory.
+SHARED_BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windmark.llm.common import DOCUMENT_COLUMNS, read_table
+from windmark.llm.common import DOCUMENT_COLUMNS, SHARED_BATCH_BYTES, limit_arrow_batch_bytes, read_table
 
 ORDER = 3
 # Sample texts for each language; the only part of the table that training reads.
@@ -241,6 +241,7 @@ def known_language(docs: DataFrame) -> DataFrame:
     Documents without letters, and those that two languages fit about equally well, go.
     Where no labels can be learned from, all that have letters stay, as UNKNOWN.
     """
+    limit_arrow_batch_bytes(docs.sparkSession, SHARED_BATCH_BYTES)
     kept = docs.select(*DOCUMENT_COLUMNS)
     samples = sample_texts(kept)
     if not samples:

@@ -17,7 +17,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windmark.llm.common import durable, read_table
+from windmark.llm.common import SHARED_BATCH_BYTES, durable, limit_arrow_batch_bytes, read_table
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -26,7 +26,7 @@ GROUP_DOCUMENTS = 2048
 SEED = 5
 # Encodings of words seen lately are kept, in about this much memory of each Python worker.
 CACHED_BYTES = 384 << 20
-# The same where the workers have other stages of a pipeline behind them, whose memory they still hold.
+# The same where the workers also run other stages of a pipeline; there the encodings go when a task ends.
 SHARED_CACHED_BYTES = 48 << 20
 # What a word and its ids take besides their own bytes, as entries of a dictionary.
 ENTRY_BYTES = 170
@@ -40,14 +40,12 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-@cache
 def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[list[bytes]]], None]:
     """A function that encodes texts given as lists of words: ``encode(texts) -> list of id bytes``.
 
     The vocabulary splits at white space before anything else, so a text's ids are
     those of its words in turn, and each distinct word is encoded once.  Ids are
-    little-endian unsigned 32-bit numbers.  A Python worker keeps its encoder, and so
-    the words it knows, from one task to the next.
+    little-endian unsigned 32-bit numbers.
     """
     import json
     import re
@@ -110,13 +108,20 @@ def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[
     return encode
 
 
+@cache
+def kept_word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[list[bytes]]], None]:
+    """An encoder that a Python worker keeps, and so the words it knows, from one task to the next."""
+    return word_encoder(path, cached_bytes)
+
+
 def token_pieces(docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                 end_token: int = END_TOKEN, cached_bytes: int = CACHED_BYTES) -> DataFrame:
+                 end_token: int = END_TOKEN, cached_bytes: int = CACHED_BYTES, keep_encoder: bool = True) -> DataFrame:
     """``doc_id, start, length, doc_tokens, ids``: each document's tokens, cut at every full sequence.
 
     ``docs`` has ``doc_id, text``.  A document's ids end with ``end_token``, so null and
     empty texts have that one.  ``ids`` holds little-endian unsigned 32-bit numbers.
     With less in ``cached_bytes``, workers need less memory and encode rare words more often.
+    Without ``keep_encoder`` they hold none of it once a task is done.
     """
 
     def cut(batches: Iterator) -> Iterator:
@@ -124,7 +129,8 @@ def token_pieces(docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOK
 
         import pyarrow as pa
 
-        encode, last, width = word_encoder(path, cached_bytes), struct.pack("<I", end_token), 4 * sequence_tokens
+        encoder = kept_word_encoder if keep_encoder else word_encoder
+        encode, last, width = encoder(path, cached_bytes), struct.pack("<I", end_token), 4 * sequence_tokens
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("text")
             at = 0
@@ -203,7 +209,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, path: str) -> DataFrame:
     """``sequence_id, doc_ids, ids``: the packed sequences themselves, pieces joined in order."""
-    placed = pack_pieces(durable(token_pieces(docs, path, cached_bytes=SHARED_CACHED_BYTES)))
+    limit_arrow_batch_bytes(docs.sparkSession, SHARED_BATCH_BYTES)
+    placed = pack_pieces(durable(token_pieces(docs, path, cached_bytes=SHARED_CACHED_BYTES, keep_encoder=False)))
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
     joined = F.aggregate("p", F.lit(b""), lambda all_ids, piece: F.concat(all_ids, piece["ids"]))
     return parts.select("sequence_id", F.col("p.doc_id").alias("doc_ids"), joined.alias("ids"))
