@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from windmark.plans import analysis, quality
+from windmark.plans import analysis, listings, quality
 
 
 def _plan(df) -> str:
@@ -36,3 +36,8 @@ def test_scan_reads_only_the_line_column(spark):
     df = analysis.monthly_means(spark, data_dir("sf0.01"))
     text = df._jdf.queryExecution().simpleString()
     assert re.search(r"ReadSchema: struct<line:string>", text)
+
+
+def test_drawing_from_listings_holds_few_sorts_in_a_task(spark):
+    plan = _plan(listings.sample_manifest(spark, data_dir("sf0.01")))
+    assert "Join" not in plan and "Window" not in plan

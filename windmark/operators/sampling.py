@@ -42,12 +42,16 @@ def draw_with_replacement(draws: DataFrame, candidates: DataFrame, group: list[s
 
 
 def sample_manifest(entries: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
-    """``listing_url, draw, file_name``: ``n`` draws per listing among its distinct entries."""
-    listings = entries.select("listing_url").distinct()
-    draws = listings.select("listing_url", F.lit(seed).alias("seed"),
-                            F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("draw"))
-    picked = draw_with_replacement(draws, entries.select("listing_url", "file_name"), ["listing_url"])
-    return picked.select("listing_url", F.col("draw").cast("int").alias("draw"), "file_name")
+    """``listing_url, draw, file_name``: ``n`` draws per listing among its distinct entries.
+
+    A listing's names come from its page, so they fit in a row.  Drawing from that row
+    needs no joins, whose sorts would all hold memory in the same task.
+    """
+    listings = entries.where(F.col("listing_url").isNotNull()).groupBy("listing_url").agg(
+        F.sort_array(F.collect_set(F.struct("file_name"))).alias("names"))
+    draws = listings.select("listing_url", "names", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("draw"))
+    picked = F.get("names", draw_position(F.lit(seed), F.col("draw"), F.size("names")).cast("int"))
+    return draws.select("listing_url", F.col("draw").cast("int").alias("draw"), picked["file_name"].alias("file_name"))
 
 
 def request_draws(requests: DataFrame) -> DataFrame:
