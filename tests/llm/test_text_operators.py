@@ -246,6 +246,18 @@ def test_tokens_equal_those_of_the_tokenizer(spark):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_tokens_of_an_arrow_column_stay_right_when_few_words_are_kept():
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(packing.tokenizer_path())
+    encode = packing.word_encoder(packing.tokenizer_path(), cached_bytes=1000)
+    for texts in ([*TEXTS, None], [None, "DON'T, Don't: x1y22 ×÷ À-é"], [None], TEXTS):
+        got = encode(pc.ascii_split_whitespace(pa.array(texts, pa.string())))
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_first_fit_decreasing_against_a_plain_search():
     rng = np.random.default_rng(0)
     for _ in range(30):

@@ -10,14 +10,17 @@ documents, so their number grows with the corpus and their size does not.
 from __future__ import annotations
 
 import os
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windmark.llm.common import SHARED_BATCH_BYTES, durable, limit_arrow_batch_bytes, read_table
+if TYPE_CHECKING:
+    import pyarrow as pa
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -30,27 +33,37 @@ CACHED_BYTES = 384 << 20
 SHARED_CACHED_BYTES = 48 << 20
 # What a word and its ids take besides their own bytes, as entries of a dictionary.
 ENTRY_BYTES = 170
+# Texts are encoded about this much at a time.
+ENCODED_BYTES = 1 << 20
+# Words that the tokenizer takes as one text.
+BATCH_WORDS = 100
 # Words in Latin script, and the runs into which the vocabulary splits them.
 PLAIN_WORD = r"[!-~À-ÖØ-öø-ÿ]+"
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+"
 
+# The letter that stands for each byte in the vocabulary: itself where it is visible; spaces stay, as they part runs.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+BYTE_LETTERS = "".join(chr(byte) if byte in _VISIBLE or byte == 0x20 else chr(256 + _HIDDEN.index(byte)) for byte in range(256))
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The tokenizer's file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[list[bytes]]], None]:
+def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[pa.Array | list[list[bytes]]], list[bytes]]:
     """A function that encodes texts given as lists of words: ``encode(texts) -> list of id bytes``.
 
     The vocabulary splits at white space before anything else, so a text's ids are
     those of its words in turn, and each distinct word is encoded once.  Ids are
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers.  A null text has none.  An Arrow array of lists is read fastest.
     """
     import json
-    import re
 
     import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
     from tokenizers import Tokenizer
 
     # Tasks already keep all cores busy; threads of their own would only hold memory.
@@ -59,57 +72,67 @@ def word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[
     # The same merges without normalising and splitting, for runs that need neither.
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
     runs_only = Tokenizer.from_str(json.dumps(model | {
-        "normalizer": None, "added_tokens": [],
-        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}}))
+        "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}))
     vocabulary = model["model"]["vocab"]
     ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    plain, find_runs = re.compile(PLAIN_WORD).fullmatch, re.compile(RUNS).findall
     # Words not seen since ``known`` was last full leave with ``older``, so that rare ones do not fill the memory.
     known: dict[bytes, bytes] = {}
     older: dict[bytes, bytes] = {}
     held = 0
 
-    def learn(words: list[bytes]) -> None:
-        texts, simple, lowered = b"\n".join(words).decode("utf-8", "replace").split("\n"), [], []
-        for word, text in zip(words, texts):
-            if plain(text) and "<|" not in text:
-                simple.append(word)
-                lowered.append(text.lower())
-            else:
-                if not whole:
-                    whole.append(Tokenizer.from_file(path))
-                known[word] = np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if simple:
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    def learn(words: pa.Array) -> None:
+        plain = pc.and_not(pc.match_substring_regex(words, f"^{PLAIN_WORD}$"), pc.match_substring(words, "<|"))
+        others = values(words.filter(pc.invert(plain)))
+        if others:
+            if not whole:
+                whole.append(Tokenizer.from_file(path))
+            encoded = whole[0].encode_batch_fast(others, add_special_tokens=False)
+            known.update((word.encode(), np.array(e.ids, "<u4").tobytes()) for word, e in zip(others, encoded))
+        simple = words.filter(plain)
+        if len(simple):
             # All runs are encoded in one go; a word's ids lie between the ends of its first and last run.
-            split = list(map(find_runs, lowered))
-            runs = list(chain.from_iterable(split))
-            batches = [" ".join(runs[i:i + 1000]) for i in range(0, len(runs), 1000)]
+            split = pc.replace_substring_regex(pc.utf8_lower(simple), f"({RUNS})", r"\1 ")
+            parts = values(split.cast(pa.binary()))
+            batches = [charmap_decode(b"".join(parts[i:i + BATCH_WORDS]), "strict", BYTE_LETTERS)[0]
+                       for i in range(0, len(parts), BATCH_WORDS)]
             ids = np.concatenate([np.array(e.ids, "<u4") for e in runs_only.encode_batch_fast(batches, add_special_tokens=False)])
             run_ends = 4 * np.flatnonzero(ends_run[ids]) + 4
-            ends, raw = run_ends[np.cumsum(list(map(len, split))) - 1].tolist(), ids.tobytes()
-            known.update((word, raw[start:end]) for word, start, end in zip(simple, [0, *ends], ends))
+            ends, raw = run_ends[np.cumsum(pc.count_substring(split, " ")) - 1].tolist(), ids.tobytes()
+            known.update((word, raw[start:end]) for word, start, end in zip(values(simple.cast(pa.binary())), [0, *ends], ends))
 
-    def encode(texts: list[list[bytes]]) -> list[bytes]:
+    def encode(texts: pa.Array | list[list[bytes]]) -> list[bytes]:
         nonlocal known, older, held
         if held > cached_bytes // 2:
             known, older, held = {}, known, 0
-        missing = set().union(*texts).difference(known)
-        again = missing.intersection(older)
-        known.update((word, older[word]) for word in again)
-        new = missing - again
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.list_(pa.string()))
+        coded = texts.flatten().dictionary_encode()
+        words = values(coded.dictionary.cast(pa.binary()))
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        known.update((words[i], older[words[i]]) for i in missing if words[i] in older)
+        new = [i for i in missing if words[i] not in known]
         if new:
-            learn(list(new))
-        held += sum(len(word) + len(known[word]) + ENTRY_BYTES for word in missing)
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+            learn(coded.dictionary.take(pa.array(new)))
+        for i in missing:
+            found[i] = known[words[i]]
+            held += len(words[i]) + len(found[i]) + ENTRY_BYTES
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        lengths = pc.fill_null(pc.binary_length(ids), 0).to_numpy()
+        # Where each text's ids end, from the words that it has.
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum(pc.fill_null(pc.list_value_length(texts), 0))].tolist()
+        raw = memoryview(ids.buffers()[2] or b"")
+        return [bytes(raw[start:end]) for start, end in zip([0, *ends], ends)]
 
     return encode
 
 
 @cache
-def kept_word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[list[list[bytes]]], None]:
+def kept_word_encoder(path: str, cached_bytes: int = CACHED_BYTES) -> Callable[[pa.Array | list[list[bytes]]], list[bytes]]:
     """An encoder that a Python worker keeps, and so the words it knows, from one task to the next."""
     return word_encoder(path, cached_bytes)
 
@@ -127,22 +150,21 @@ def token_pieces(docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOK
     def cut(batches: Iterator) -> Iterator:
         import struct
 
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         encoder = kept_word_encoder if keep_encoder else word_encoder
         encode, last, width = encoder(path, cached_bytes), struct.pack("<I", end_token), 4 * sequence_tokens
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("text")
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype("int64"))
             at = 0
             while at < batch.num_rows:
-                chunk, size, begin = [], 0, at
-                while at < batch.num_rows and size < 1 << 20:
-                    raw = (texts[at].as_py() or "").encode("utf-8", "replace")
-                    chunk.append(raw.split())
-                    size += len(raw)
-                    at += 1
+                begin, done = at, sizes[at - 1] if at else 0
+                at = max(at + 1, int(np.searchsorted(sizes, done + ENCODED_BYTES)))
                 rows = []
-                for doc_id, ids in zip(doc_ids[begin:at].to_pylist(), encode(chunk)):
+                for doc_id, ids in zip(doc_ids[begin:at].to_pylist(), encode(pc.ascii_split_whitespace(texts[begin:at]))):
                     ids += last
                     rows += [(doc_id, i // 4, len(ids[i:i + width]) // 4, len(ids) // 4, ids[i:i + width])
                              for i in range(0, len(ids), width)]
